@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemart.session import work_dir
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 1
 
 
 def _cut(df: DataFrame, spark: SparkSession, round_no: int) -> DataFrame:
@@ -31,8 +31,8 @@ def run_lineage_root(runs: DataFrame) -> DataFrame:
     is still unresolved then lies on or behind a cycle.
     """
     spark = runs.sparkSession
-    nodes = runs.select("workspace_id", "run_id", "parent_run_id").dropDuplicates(
-        ["workspace_id", "run_id"])
+    nodes = _cut(runs.select("workspace_id", "run_id", "parent_run_id").dropDuplicates(
+        ["workspace_id", "run_id"]), spark, 0)
     known = nodes.select("workspace_id", F.col("run_id").alias("parent_run_id"),
                          F.lit(True).alias("_parent_known"))
     state = (nodes.join(known, ["workspace_id", "parent_run_id"], "left")
@@ -78,11 +78,14 @@ def task_dependency_depth(tasks: DataFrame) -> DataFrame:
     raw_edges = (tasks.select(*run, F.col("task_key").alias("dst"),
                               F.explode("depends_on_task_keys").alias("src"))
                  .where(F.col("src").isNotNull()).distinct())
-    edges = raw_edges.join(nodes.withColumnRenamed("task_key", "src"), run + ["src"], "left_semi")
+    nodes = _cut(nodes, spark, 0)
+    edges = _cut(raw_edges.join(nodes.withColumnRenamed("task_key", "src"), run + ["src"],
+                                "left_semi"), spark, 0)
     indeg = edges.groupBy(*run, F.col("dst").alias("task_key")).agg(
         F.count(F.lit(1)).alias("_need"))
-    pending = (nodes.join(indeg, run + ["task_key"], "left")
-               .select(*run, "task_key", F.coalesce("_need", F.lit(0)).alias("_need")))
+    pending = _cut(nodes.join(indeg, run + ["task_key"], "left")
+                   .select(*run, "task_key", F.coalesce("_need", F.lit(0)).alias("_need")),
+                   spark, 0)
     resolved = pending.where(F.col("_need") == 0).select(*run, "task_key",
                                                           F.lit(0).alias("depth"))
     resolved = _cut(resolved, spark, 0)

@@ -133,7 +133,9 @@ class HistoryStore:
 
     def read(self) -> DataFrame:
         from telemart.sources import sinks
-        return sinks.read_evolving(self.spark, self.history_path)
+        spec = self.spec
+        return sinks.read_evolving(self.spark, self.history_path).select(
+            spec.sk_name, *spec.keys, *spec.output, "valid_from", "valid_to", "is_current")
 
     def read_log(self) -> DataFrame:
         from telemart.sources import sinks

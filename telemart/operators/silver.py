@@ -65,16 +65,19 @@ def elapsed_ms(start: str, end: str) -> Column:
 
 def _collapse_periods(periods: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:
     """Hourly periods of one run collapsed to the run: first start, last end (NULL while any
-    period is open), final state from the latest period, duration in whole milliseconds."""
-    final = F.struct("result_state", "termination_code", "error_message", "retry_count")
+    period is open), final state from the latest period, duration in whole milliseconds. The
+    run's descriptive columns (job, type, parent, ...) are also taken from the latest period, so
+    a run whose periods disagree still resolves one way."""
+    final = F.struct("result_state", "termination_code", "error_message", "retry_count",
+                     *carried)
     agg = (periods.groupBy(*keys).agg(
         F.min("period_start_time").alias("start_time"),
         F.when(F.count("period_end_time") == F.count(F.lit(1)), F.max("period_end_time"))
         .alias("end_time"),
         F.max_by(final, F.struct("period_start_time", "period_end_time", "result_state",
-                                 "termination_code")).alias("_final"),
-        *[F.first(c, ignorenulls=True).alias(c) for c in carried]))
-    return (agg.select(*keys, *carried, "start_time", "end_time", "_final.*")
+                                 "termination_code", "error_message", "retry_count"))
+        .alias("_final")))
+    return (agg.select(*keys, "start_time", "end_time", "_final.*")
             .withColumn("duration_ms",
                         F.when(F.col("end_time").isNotNull(), elapsed_ms("start_time", "end_time")))
             .withColumn("start_date", F.to_date("start_time")))

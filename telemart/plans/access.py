@@ -28,3 +28,38 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct identities per workspace and day."""
     return reports.approx_distinct_users(common.silver_audit(Raw(spark, root)))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the audit queries.
+
+SILVER_AUDIT_LOG_SQL = """
+SELECT workspace_id, event_id, event_time, event_date, service_name, action_name, resource_type,
+       resource_id, user_identity.user_id AS user_id, user_identity.email AS email,
+       user_identity.service_principal_name AS service_principal_name,
+       response.status_code AS status_code, response.error_message AS error_message, source_ip_address
+FROM (SELECT *, row_number() OVER (PARTITION BY workspace_id, event_id) AS rn FROM audit_log) WHERE rn = 1
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT coalesce(user_id, email, service_principal_name) AS user_key, resource_type, resource_id,
+       count(*) AS event_count, count(*) FILTER (WHERE status_code >= 400) AS failed_count,
+       min(event_time) AS first_access, max(event_time) AS last_access
+FROM (""" + SILVER_AUDIT_LOG_SQL + """) GROUP BY 1, 2, 3
+"""
+
+DIM_USER_SQL = """
+WITH ids AS (
+  SELECT executed_by_user_id AS user_id, executed_by AS user_name, start_time AS seen, false AS is_sp
+  FROM query_history
+  UNION ALL
+  SELECT user_identity.user_id, coalesce(user_identity.email, user_identity.service_principal_name),
+         event_time, user_identity.service_principal_name IS NOT NULL FROM audit_log),
+named AS (SELECT * FROM (SELECT user_id, user_name, row_number() OVER (PARTITION BY user_id
+            ORDER BY seen DESC, user_name DESC) AS rn FROM ids WHERE user_id IS NOT NULL AND user_name IS NOT NULL)
+          WHERE rn = 1)
+SELECT sha256(i.user_id) AS user_sk, i.user_id, n.user_name,
+       CASE WHEN bool_or(i.is_sp) THEN 'SERVICE_PRINCIPAL' ELSE 'USER' END AS user_type,
+       min(i.seen) AS first_seen, max(i.seen) AS last_seen
+FROM ids i LEFT JOIN named n USING (user_id) WHERE i.user_id IS NOT NULL
+GROUP BY i.user_id, n.user_name
+"""

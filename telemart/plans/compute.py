@@ -63,3 +63,29 @@ def resource_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Per cluster CPU and memory use with idle and oversized flags."""
     raw = Raw(spark, root)
     return reports.resource_efficiency(common.silver_nodes(raw), common.dim_compute(raw))
+
+
+# Reference SQL (DuckDB, raw tables as views) for node usage.
+
+SILVER_NODE_USAGE_SQL = """
+SELECT workspace_id, cluster_id, instance_id, start_time, end_time, driver, cpu_user_percent,
+       cpu_system_percent, cpu_wait_percent, mem_used_percent, mem_swap_percent, network_sent_bytes,
+       network_received_bytes, disk_free_bytes_per_mount_point, CAST(start_time AS DATE) AS start_date
+FROM (SELECT *, row_number() OVER (PARTITION BY workspace_id, cluster_id, instance_id, start_time
+        ORDER BY cpu_user_percent DESC NULLS LAST, cpu_system_percent DESC NULLS LAST,
+                 mem_used_percent DESC NULLS LAST, network_sent_bytes DESC NULLS LAST,
+                 cpu_wait_percent DESC NULLS LAST, mem_swap_percent DESC NULLS LAST,
+                 network_received_bytes DESC NULLS LAST, end_time DESC NULLS LAST) AS rn
+      FROM node_timeline) WHERE rn = 1
+"""
+
+FCT_NODE_USAGE_HOURLY_SQL = """
+SELECT workspace_id, cluster_id, instance_id, date_trunc('hour', start_time) AS hour,
+       avg(cpu_user_percent) AS avg_cpu_user, avg(cpu_system_percent) AS avg_cpu_system,
+       avg(cpu_wait_percent) AS avg_cpu_wait, avg(mem_used_percent) AS avg_mem_used,
+       avg(mem_swap_percent) AS avg_mem_swap, CAST(sum(network_sent_bytes) AS BIGINT) AS sent_bytes,
+       CAST(sum(network_received_bytes) AS BIGINT) AS received_bytes,
+       min(list_min(map_values(disk_free_bytes_per_mount_point))) AS min_disk_free_bytes,
+       count(*) AS sample_count
+FROM (""" + SILVER_NODE_USAGE_SQL + """) GROUP BY 1, 2, 3, 4
+"""

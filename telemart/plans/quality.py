@@ -72,3 +72,39 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
                             "fct_query_performance.compute_sk"),
         quality.orphan_keys(queries, "user_sk", du, "user_sk", "fct_query_performance.user_sk"),
     ])
+
+
+# Reference SQL (DuckDB, raw tables as views); as_of 2026-12-31 UTC.
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)
+
+DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, count(*) AS total_rows, "
+    f"count(DISTINCT ({', '.join(k)}, 0)) AS distinct_keys, "
+    f"count(*) - count(DISTINCT ({', '.join(k)}, 0)) AS duplicate_count FROM {t}"
+    for t, k in quality.NATURAL_KEYS.items())
+
+FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, max({c}) AS latest_time, "
+    f"(epoch_us(TIMESTAMPTZ '2026-12-31 00:00:00+00') - epoch_us(max({c}))) / 3.6e9 AS lag_hours, "
+    f"CAST({quality.FRESHNESS_TIERS.get(t, quality.DEFAULT_TIER_HOURS)} AS INTEGER) AS tier_hours, "
+    f"(epoch_us(TIMESTAMPTZ '2026-12-31 00:00:00+00') - epoch_us(max({c}))) / 3.6e9 <= "
+    f"{quality.FRESHNESS_TIERS.get(t, quality.DEFAULT_TIER_HOURS)} AS is_fresh FROM {t}"
+    for t, c in quality.EVENT_TIME_COLUMNS.items())
+
+CHECK_RULES_SQL = """
+WITH r AS (
+  SELECT 'R1' AS rule_id, 'billing_usage' AS table_name, count(*) AS total_rows,
+         count(*) FILTER (WHERE usage_quantity IS NOT NULL) AS passed FROM billing_usage
+  UNION ALL SELECT 'R2', 'billing_usage', count(*), count(*) FILTER (WHERE usage_quantity >= 0) FROM billing_usage
+  UNION ALL SELECT 'R3', 'node_timeline', count(*),
+         count(*) FILTER (WHERE cpu_user_percent BETWEEN 0 AND 100) FROM node_timeline
+  UNION ALL SELECT 'R4', 'query_history', count(*), count(*) FILTER (WHERE end_time >= start_time) FROM query_history
+  UNION ALL SELECT 'R5', 'job_run_timeline', count(*),
+         count(*) FILTER (WHERE period_end_time >= period_start_time) FROM job_run_timeline),
+rated AS (SELECT *, CASE WHEN total_rows > 0 THEN passed / total_rows ELSE 1.0 END AS pass_rate FROM r)
+SELECT *, pass_rate < 0.95 AS flagged FROM rated
+UNION ALL
+SELECT 'OVERALL', NULL, sum(total_rows), sum(passed), avg(pass_rate), avg(pass_rate) < 0.95 FROM rated
+"""

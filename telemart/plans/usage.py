@@ -92,3 +92,113 @@ def flagship(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("total_cost").isNull()).alias("unpriced_count"),
                  F.coalesce(F.sum("total_cost"), F.lit(0)).cast(reports.COST).alias("total_cost")))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the usage queries whose result SQL states
+# exactly. Used by the tests to check the Spark plans.
+
+SILVER_LIST_PRICES_SQL = """
+SELECT sku_name, cloud, price_start_time, price_end_time, currency_code, usage_unit, list_price
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY sku_name, cloud, price_start_time
+        ORDER BY list_price DESC, price_end_time IS NOT NULL DESC, price_end_time DESC NULLS LAST) AS rn
+  FROM (SELECT *, CAST(coalesce(pricing."default", 0) AS DECIMAL(18,6)) AS list_price FROM list_prices)
+) WHERE rn = 1
+"""
+
+PRICE_USAGE_SQL = """
+WITH u AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id
+          ORDER BY ingestion_date DESC, usage_quantity DESC, usage_start_time DESC, record_type DESC,
+                                   usage_end_time DESC) AS rn FROM billing_usage) WHERE rn = 1),
+p AS (""" + SILVER_LIST_PRICES_SQL + """),
+iv AS (
+  SELECT *, CASE WHEN price_end_time IS NULL THEN nxt WHEN nxt IS NULL THEN price_end_time
+                 ELSE least(price_end_time, nxt) END AS valid_to
+  FROM (SELECT *, lead(price_start_time) OVER (PARTITION BY sku_name, cloud
+                                                ORDER BY price_start_time) AS nxt FROM p))
+SELECT u.record_id, u.workspace_id, u.sku_name, u.cloud, u.usage_start_time, u.usage_quantity,
+       iv.list_price,
+       CAST(CAST(u.usage_quantity AS DECIMAL(38,12)) * iv.list_price AS DECIMAL(37,12)) AS total_cost
+FROM u LEFT JOIN iv ON u.sku_name = iv.sku_name AND u.cloud = iv.cloud
+  AND iv.price_start_time <= u.usage_start_time
+  AND (iv.valid_to IS NULL OR u.usage_start_time < iv.valid_to)
+"""
+
+COST_TRENDS_SQL = """
+WITH pr AS (""" + PRICE_USAGE_SQL + """),
+d AS (
+  SELECT pr.workspace_id, b.usage_date, CAST(coalesce(sum(pr.total_cost), 0) AS DECIMAL(38,12)) AS daily_cost
+  FROM pr JOIN (SELECT DISTINCT record_id, usage_date FROM (
+      SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_date DESC,
+                                   usage_quantity DESC, usage_start_time DESC, record_type DESC,
+                                   usage_end_time DESC) AS rn FROM billing_usage) WHERE rn = 1) b
+    ON pr.record_id = b.record_id
+  GROUP BY 1, 2)
+SELECT d.workspace_id, d.usage_date, d.daily_cost,
+  CASE WHEN (SELECT min(usage_date) FROM d d3 WHERE d3.workspace_id = d.workspace_id) < d.usage_date
+       THEN coalesce((SELECT sum(CAST(d2.daily_cost AS DOUBLE)) FROM d d2
+                      WHERE d2.workspace_id = d.workspace_id
+                        AND d2.usage_date >= d.usage_date - 7 AND d2.usage_date < d.usage_date), 0) / 7.0
+  END AS prior_7d_avg
+FROM d
+"""
+
+COST_TRENDS_ALERT_SQL = """
+SELECT workspace_id, usage_date, daily_cost, prior_7d_avg,
+       coalesce(prior_7d_avg > 0 AND CAST(daily_cost AS DOUBLE) > 2.0 * prior_7d_avg, false) AS alert
+FROM (""" + COST_TRENDS_SQL + """)
+"""
+
+TOP_COST_JOBS_SQL = """
+WITH pr AS (""" + PRICE_USAGE_SQL + """),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_date DESC,
+                      usage_quantity DESC, usage_start_time DESC, record_type DESC,
+                                   usage_end_time DESC) AS rn FROM billing_usage) WHERE rn = 1),
+j AS (
+  SELECT u.workspace_id, u.usage_metadata.job_id AS job_id,
+         CAST(sum(pr.total_cost) AS DECIMAL(38,12)) AS total_cost, count(*) AS record_count,
+         count(DISTINCT u.usage_metadata.job_run_id) AS run_count
+  FROM u JOIN pr ON u.record_id = pr.record_id
+  WHERE u.usage_metadata.job_id IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY total_cost DESC NULLS LAST, workspace_id, job_id) AS INTEGER) AS rank,
+       workspace_id, job_id, total_cost, record_count, run_count
+FROM j ORDER BY rank LIMIT 20
+"""
+
+DIM_SKU_SQL = """
+WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_date DESC,
+                      usage_quantity DESC, usage_start_time DESC, record_type DESC,
+                                   usage_end_time DESC) AS rn FROM billing_usage) WHERE rn = 1)
+SELECT sha256(sku_name || '|' || cloud) AS sku_sk, sku_name, cloud, usage_unit, usage_type
+FROM (SELECT *, row_number() OVER (PARTITION BY sku_name, cloud
+        ORDER BY usage_start_time DESC, usage_unit DESC NULLS LAST, usage_type DESC NULLS LAST) AS r FROM u)
+WHERE r = 1
+"""
+
+BRIDGE_WORKFLOW_COMPUTE_SQL = """
+WITH u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY ingestion_date DESC,
+                      usage_quantity DESC, usage_start_time DESC, record_type DESC,
+                                   usage_end_time DESC) AS rn FROM billing_usage) WHERE rn = 1),
+g AS (
+  SELECT workspace_id, usage_metadata.job_id AS job_id, usage_metadata.job_run_id AS job_run_id,
+         usage_metadata.cluster_id AS cluster_id, sum(usage_quantity) AS usage_quantity
+  FROM u WHERE usage_metadata.job_run_id IS NOT NULL AND usage_metadata.cluster_id IS NOT NULL
+  GROUP BY 1, 2, 3, 4)
+SELECT workspace_id, job_id, job_run_id, cluster_id,
+       sha256(workspace_id || '|CLUSTER|' || cluster_id) AS compute_sk, usage_quantity,
+       row_number() OVER (PARTITION BY workspace_id, job_run_id
+                          ORDER BY usage_quantity DESC, cluster_id ASC, job_id ASC) = 1 AS is_primary
+FROM g
+"""
+
+QUARANTINE_BAD_ROWS_SQL = """
+SELECT record_id, sku_name, usage_quantity, usage_date, ingestion_date, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN regexp_matches(sku_name, '[^A-Z0-9_]') THEN 'SKU_FORMAT' END,
+      CASE WHEN usage_quantity < 0 AND record_type <> 'RETRACTION' THEN 'NEGATIVE_QUANTITY' END,
+      CASE WHEN usage_end_time <= usage_start_time THEN 'TIME_ORDER' END,
+      CASE WHEN ingestion_date - usage_date > 7 THEN 'LATE_INGEST' END], lambda x: x IS NOT NULL) AS reasons
+  FROM billing_usage) WHERE len(reasons) > 0
+"""

@@ -144,3 +144,108 @@ def workflow_performance_report(spark: SparkSession, root: str) -> DataFrame:
         .alias("error_category"),
         metrics.sla_met(F.col("duration_ms"), metrics.RUN_LIMIT_MS).alias("sla_met"))
     return reports.workflow_performance_report(enriched)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the run queries whose result SQL states exactly.
+
+SILVER_WORKFLOW_RUNS_SQL = """
+WITH p AS (SELECT DISTINCT * EXCLUDE (job_parameters), to_json(job_parameters) AS jp FROM job_run_timeline),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY workspace_id, job_run_id
+                  ORDER BY period_start_time DESC, period_end_time DESC NULLS LAST,
+                           result_state DESC NULLS LAST, termination_code DESC NULLS LAST,
+                           error_message DESC NULLS LAST, retry_count DESC NULLS LAST) AS rn FROM p)
+  WHERE rn = 1),
+agg AS (
+  SELECT workspace_id, job_run_id, min(period_start_time) AS start_time,
+         CASE WHEN count(period_end_time) = count(*) THEN max(period_end_time) END AS end_time
+  FROM p GROUP BY 1, 2)
+SELECT a.workspace_id, 'JOB' AS workflow_type, l.job_id AS workflow_id, a.job_run_id AS run_id,
+       l.run_type, l.parent_run_id, a.start_time, a.end_time, l.result_state, l.termination_code,
+       l.error_message, l.retry_count,
+       CAST(trunc((epoch_us(a.end_time) - epoch_us(a.start_time)) / 1000) AS BIGINT) AS duration_ms,
+       CAST(a.start_time AS DATE) AS start_date
+FROM agg a JOIN last l USING (workspace_id, job_run_id)
+"""
+
+SILVER_TASK_RUNS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM job_task_run_timeline),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY workspace_id, job_task_run_id
+                  ORDER BY period_start_time DESC, period_end_time DESC NULLS LAST,
+                           result_state DESC NULLS LAST, termination_code DESC NULLS LAST,
+                           error_message DESC NULLS LAST, retry_count DESC NULLS LAST) AS rn FROM p)
+  WHERE rn = 1),
+agg AS (
+  SELECT workspace_id, job_task_run_id, min(period_start_time) AS start_time,
+         CASE WHEN count(period_end_time) = count(*) THEN max(period_end_time) END AS end_time
+  FROM p GROUP BY 1, 2)
+SELECT a.workspace_id, a.job_task_run_id, l.job_id, l.job_run_id, l.task_key,
+       l.depends_on_task_keys, a.start_time, a.end_time, l.result_state, l.termination_code,
+       l.error_message, l.retry_count,
+       CAST(trunc((epoch_us(a.end_time) - epoch_us(a.start_time)) / 1000) AS BIGINT) AS duration_ms,
+       CAST(a.start_time AS DATE) AS start_date
+FROM agg a JOIN last l USING (workspace_id, job_task_run_id)
+"""
+
+FCT_WORKFLOW_RUNS_SQL = """
+SELECT sha256(workspace_id || '|JOB|' || workflow_id || '|' || run_id) AS run_sk,
+       sha256(workspace_id || '|JOB|' || workflow_id) AS workflow_sk, workspace_id, run_id,
+       start_date AS run_date, result_state, duration_ms,
+       CAST(CASE result_state WHEN 'SUCCEEDED' THEN 1 WHEN 'FAILED' THEN 0 END AS INTEGER) AS success_rate
+FROM (""" + SILVER_WORKFLOW_RUNS_SQL + """)
+"""
+
+RUN_ERROR_CLASSIFICATION_SQL = """
+SELECT workspace_id, run_id, result_state, error_message,
+  CASE WHEN result_state = 'FAILED' THEN
+    CASE WHEN duration_ms > 3600000 THEN 'TIMEOUT'
+         WHEN contains(error_message, 'memory') THEN 'MEMORY'
+         WHEN contains(error_message, 'permission') THEN 'PERMISSION'
+         WHEN contains(error_message, 'connection') THEN 'NETWORK' ELSE 'UNKNOWN' END END AS error_category,
+  retry_count,
+  CASE WHEN retry_count > 3 THEN 'HIGH' WHEN retry_count > 1 THEN 'MEDIUM'
+       WHEN retry_count = 1 THEN 'LOW' ELSE 'NONE' END AS error_severity,
+  CAST(3 AS INTEGER) AS max_retry_count
+FROM (""" + SILVER_WORKFLOW_RUNS_SQL + """)
+"""
+
+TASK_RUN_METRICS_SQL = """
+SELECT workspace_id, job_task_run_id, task_key,
+  CASE WHEN result_state = 'FAILED' THEN
+    CASE WHEN duration_ms > 1800000 THEN 'TIMEOUT'
+         WHEN contains(error_message, 'memory') THEN 'MEMORY'
+         WHEN contains(error_message, 'permission') THEN 'PERMISSION'
+         WHEN contains(error_message, 'connection') THEN 'NETWORK' ELSE 'UNKNOWN' END END AS error_category,
+  CASE WHEN retry_count > 3 THEN 'HIGH' WHEN retry_count > 1 THEN 'MEDIUM'
+       WHEN retry_count = 1 THEN 'LOW' ELSE 'NONE' END AS error_severity,
+  CAST(CASE result_state WHEN 'SUCCEEDED' THEN 1 WHEN 'FAILED' THEN 0 END AS INTEGER) AS success,
+  CAST(CASE result_state WHEN 'SUCCEEDED' THEN 0 WHEN 'FAILED' THEN 1 END AS INTEGER) AS failure,
+  CAST(CASE result_state WHEN 'SUCCEEDED' THEN 1 WHEN 'FAILED' THEN -2 END AS INTEGER) AS reliability_score,
+  coalesce(duration_ms <= 1800000, false) AS sla_met
+FROM (""" + SILVER_TASK_RUNS_SQL + """)
+"""
+
+RUN_DURATION_STATS_SQL = """
+SELECT 'JOB' AS level, workspace_id, workflow_id, CAST(NULL AS VARCHAR) AS task_key,
+       count(*) AS run_count, avg(duration_ms) AS mean_duration_ms,
+       CASE WHEN count(*) >= 2 THEN var_samp(duration_ms) END AS var_duration_ms
+FROM (""" + SILVER_WORKFLOW_RUNS_SQL + """) WHERE duration_ms IS NOT NULL GROUP BY 2, 3
+UNION ALL
+SELECT 'TASK', workspace_id, job_id, task_key, count(*), avg(duration_ms),
+       CASE WHEN count(*) >= 2 THEN var_samp(duration_ms) END
+FROM (""" + SILVER_TASK_RUNS_SQL + """) WHERE duration_ms IS NOT NULL GROUP BY 2, 3, 4
+"""
+
+RUN_CONCURRENCY_SQL = """
+WITH r AS (""" + SILVER_WORKFLOW_RUNS_SQL + """)
+SELECT a.workspace_id, a.run_id, a.workflow_id,
+  (SELECT count(*) FROM r b WHERE b.workspace_id = a.workspace_id AND b.workflow_id = a.workflow_id
+     AND b.run_id <> a.run_id AND b.start_time <= a.start_time
+     AND (b.end_time IS NULL OR b.end_time > a.start_time)) AS concurrent_runs,
+  a.parent_run_id,
+  (SELECT max(p.workflow_id) FROM r p WHERE p.workspace_id = a.workspace_id AND p.run_id = a.parent_run_id)
+    AS parent_workflow_id,
+  (SELECT count(*) FROM r c WHERE c.workspace_id = a.workspace_id AND c.parent_run_id = a.run_id) AS child_count
+FROM r a
+"""
