@@ -44,6 +44,15 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds data files (checked on the filesystem, no read)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return False
+    except Exception:  # no JVM gateway (e.g. a remote session): probe by reading
+        pass
     try:
         spark.read.parquet(path).schema
         return True
