@@ -91,7 +91,10 @@ def ingest_feed(spark: SparkSession, source: DataFrame, spec: FeedSpec, bronze_r
                       .select("record_hash"))
             rows = rows.join(loaded, "record_hash", "left_anti").select(*rows.columns)
         obs = Observation(f"load_{spec.name}_{int(started * 1000)}")
-        observed = rows.observe(obs, F.count(F.lit(1)).alias("n"),
+        # Range-partitioned on the table's partition values: each (workspace, day) lands in few
+        # files, and a hot workspace is still split across tasks.
+        laid = rows.repartitionByRange(*spec.partition_cols)
+        observed = laid.observe(obs, F.count(F.lit(1)).alias("n"),
                                 F.max(spec.cursor_col).alias("hi"))
         sinks.append(observed, path, spec.partition_cols)
         stats = obs.get
@@ -214,7 +217,7 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
         try:
             tables = _silver_tables(_bronze_sources(spark, bronze_root))
             for name, (df, parts) in tables.items():
-                sinks.overwrite(df, f"{silver_root}/{name}", parts)
+                sinks.overwrite(df, f"{silver_root}/{name}", parts, reads_target=False)
                 report.append({"stage": "SILVER", "target": name, "status": "SUCCESS",
                                "rows": read(name, silver_root).count()})
             silver_ok = True
@@ -266,7 +269,7 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
                                                                          silver_root)),
             }
             for name, df in facts.items():
-                sinks.overwrite(df, f"{gold_root}/{name}")
+                sinks.overwrite(df, f"{gold_root}/{name}", reads_target=False)
                 report.append({"stage": "GOLD", "target": name, "status": "SUCCESS",
                                "rows": read(name, gold_root).count()})
         except Exception:

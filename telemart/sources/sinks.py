@@ -77,9 +77,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table with the frame's rows, even when the frame reads that table."""
-    staged = materialize(df)
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
+              reads_target: bool = True) -> None:
+    """Replace a table with the frame's rows. When the frame may read the table itself
+    (``reads_target``), its rows are first materialised as a checkpoint."""
+    staged = materialize(df) if reads_target else df
     w = staged.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
