@@ -110,3 +110,11 @@ def stage_runs(job_runs: DataFrame, flow_updates: DataFrame | None = None) -> Da
         F.to_date("start_time").alias("start_date"),
         "trigger_type", "update_type", "performance_target")
     return jr.unionByName(fu)
+
+
+def task_definitions(task_runs: DataFrame) -> DataFrame:
+    """Job task definitions as seen in task run periods: each distinct (job, task key,
+    dependency list) is one definition, changed at the first period that shows it."""
+    return (task_runs.groupBy("workspace_id", "job_id", "task_key", "depends_on_task_keys")
+            .agg(F.min("period_start_time").alias("change_time"))
+            .select("workspace_id", "job_id", "task_key", "depends_on_task_keys", "change_time"))

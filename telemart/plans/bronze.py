@@ -61,3 +61,13 @@ def ingest_query_history(spark: SparkSession, root: str, cursor=None) -> DataFra
 
 def ingest_audit_log(spark: SparkSession, root: str, cursor=None) -> DataFrame:
     return load_feed(spark, root, "audit_log", cursor)
+
+
+def ingest_job_tasks(spark: SparkSession, root: str, cursor=None) -> DataFrame:
+    """Job task definitions past the cursor into bronze. Without a task definition feed the
+    definitions are derived from the task run timeline (first period showing each dependency
+    list)."""
+    from telemart.operators.staging import task_definitions
+    from telemart.sources.feeds import OPTIONAL_FEEDS
+    defs = task_definitions(Raw(spark, root).job_task_run_timeline)
+    return select_new(defs, OPTIONAL_FEEDS["job_tasks"], cursor, PERIOD_END)
