@@ -155,9 +155,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .groupBy("text").agg(F.count(F.lit(1)).alias("group_size"))
              .where("group_size > 1")
              .select(F.sha2("text", 256).alias("text_sha256"), "group_size"))
-    groups = (keyed.join(equal, "text_sha256").groupBy("text_sha256", "group_size")
-              .agg(F.max("doc_id").alias("keep_id"),
-                   F.coalesce(F.max_by(ROW, "doc_id"), F.max(ROW)).alias("keep_row")))
+    last = keyed.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"),
+        F.coalesce(F.max_by(ROW, "doc_id"), F.max(ROW)).alias("keep_row"))
+    groups = last.join(equal, "text_sha256")
     return keyed.join(groups, "text_sha256", "left").select(
         ROW, "doc_id",
         F.when(F.col("keep_row").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import bpe, exact_dedup, packing, quality_model, secret_scan, simhash
+from telemart.llm import (bpe, context_tree, exact_dedup, line_dedup, packing, quality_model,
+                          secret_scan, simhash, vector_search, warc)
 from telemart.sources.tables import read_table
 
 GOOD_QUALITY = 0.7
@@ -82,3 +83,37 @@ def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"),
                                   tokenizer_folder(tokenizer_dir))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others."""
+    return vector_search.top_inner_products(read_table(spark, sf_dir, "embeddings"),
+                                            F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archives all pages and lists the records that the archives then hold."""
+    folder = warc.archive_pages(read_table(spark, sf_dir, "pages"))
+    records = warc.read_archive(spark, folder, with_payload=False)
+
+    def page(record: str) -> Column:
+        return F.expr(f"try_cast(substring_index({record}, ':', -1) as long)")
+
+    return records.where(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document under models that have not seen the held-out seventh."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = context_tree.score_texts(docs, ~held_out(7))
+    return scored.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, exactly or nearly."""
+    found = line_dedup.repeated_lines(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"),
+                        F.array_join("removed", ",").alias("removed_lines"))
