@@ -187,8 +187,8 @@ def fit_context_tree(texts: DataFrame) -> ContextTree:
                  F.sum(F.when(F.col("x.bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
                  F.sum(F.when(F.col("x.bit") == 1, F.col("n")).otherwise(0)).alias("ones")))
     total = texts.agg(F.sum(F.octet_length(texts.columns[0]) + 1)).first()[0] or 0
-    kept = nodes.where(F.col("zeros") + F.col("ones") >= max(1.0, total * LEAST_SHARE)).toPandas()
-    return ContextTree.build(*(kept[c].to_numpy(np.int64)
+    kept = nodes.where(F.col("zeros") + F.col("ones") >= max(1.0, total * LEAST_SHARE)).toArrow()
+    return ContextTree.build(*(kept[c].to_numpy().astype(np.int64)
                                for c in ("depth", "node", "zeros", "ones")))
 
 
@@ -221,7 +221,7 @@ def _unigram_scores(texts: DataFrame) -> tuple[DataFrame, int]:
         ends = texts.where("learns").count()
         often = F.col("n") > (everything or 0) * FREQUENT_SHARE
         frequent = texts.sparkSession.createDataFrame(
-            counts.where(often).select("word", "c").toPandas(), "word long, c long")
+            counts.where(often).select("word", "c").toArrow(), "word long, c long")
         rare = counts.where(~often & (F.col("c") > 0)).select("word", "c")
     finally:
         counts.unpersist()

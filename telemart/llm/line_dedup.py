@@ -148,9 +148,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     texts = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"),
                                  whole_text(text_col).alias("text")))
     counts = texts.select("text").mapInArrow(_count_words, "slot long, n long").groupBy(
-        "slot").agg(F.sum("n").alias("n")).toPandas()
+        "slot").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
-    frequency[counts["slot"].to_numpy(int)] = counts["n"]
+    frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
 
     lines = texts.mapInArrow(_describe_lines(frequency, similarity, False), LINES)
     first = F.min(F.struct("doc_id", "row", "line", "size", "map_a", "map_b", "words"))

@@ -163,7 +163,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
              for y in (0, 1)]
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     rows = (texts.join(F.broadcast(picks[0].union(picks[1])), "doc_id").select("label", "text")
-            .mapInArrow(_sample_chunks, "label int, chunks binary").toPandas())
+            .mapInArrow(_sample_chunks, "label int, chunks binary").toArrow().to_pandas())
     rows = rows.sort_values(["label", "chunks"])  # tasks end in any order
     chunks = np.frombuffer(b"".join(rows["chunks"]), np.uint8)
     good_share = known.where("label in (0, 1)").agg(F.avg("label")).first()[0]
