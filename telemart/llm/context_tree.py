@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemart.llm.rows import ROW, lower_ascii, numbered, whole_text
+from telemart.llm.rows import ROW, lower_ascii, numbered, stored, whole_text
 
 DEPTH = 5
 LEAST_SHARE = 2.0 ** -18
@@ -214,17 +214,14 @@ def _unigram_scores(texts: DataFrame) -> tuple[DataFrame, int]:
     words = texts.select(ROW, "learns", F.explode(parts).alias("word")).select(
         ROW, "learns", F.xxhash64("word").alias("word"))
     counts = words.groupBy("word").agg(F.count_if("learns").alias("c"), F.count("*").alias("n"))
-    counts = counts.persist()
-    try:
-        seen, distinct, everything = counts.agg(
-            F.sum("c"), F.count_if(F.col("c") > 0), F.sum("n")).first()
-        ends = texts.where("learns").count()
-        often = F.col("n") > (everything or 0) * FREQUENT_SHARE
-        frequent = texts.sparkSession.createDataFrame(
-            counts.where(often).select("word", "c").toArrow(), "word long, c long")
-        rare = counts.where(~often & (F.col("c") > 0)).select("word", "c")
-    finally:
-        counts.unpersist()
+    counts = stored(counts)
+    seen, distinct, everything = counts.agg(
+        F.sum("c"), F.count_if(F.col("c") > 0), F.sum("n")).first()
+    ends = texts.where("learns").count()
+    often = F.col("n") > (everything or 0) * FREQUENT_SHARE
+    frequent = texts.sparkSession.createDataFrame(
+        counts.where(often).select("word", "c").toArrow(), "word long, c long")
+    rare = counts.where(~often & (F.col("c") > 0)).select("word", "c")
     tokens = (seen or 0) + ends
     scale = F.log10(F.lit(float(tokens + (distinct or 0) + (ends > 0) + 1)))
 
