@@ -146,7 +146,8 @@ def filter_by_workspace(df: DataFrame, access: DataFrame, user: str) -> DataFram
 
 
 # A single-quoted SQL string literal (a doubled quote inside belongs to it).
-SQL_STRING_LITERAL = r"'(?:[^']|'')*'"
+# Possessive, so that the length of a literal costs no stack.
+SQL_STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
 # A number standing alone: digits with an optional fraction, not touching a letter, digit or '_'.
 SQL_NUMBER = r"(?<![\p{L}\p{N}_])\d++(?:\.\d++)?+(?![\p{L}\p{N}_])"
 

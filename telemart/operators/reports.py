@@ -194,13 +194,13 @@ def user_activity(audit: DataFrame) -> DataFrame:
                  F.max("event_time").alias("last_access")))
 
 
-def approx_distinct_users(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct identities per workspace and day (HyperLogLog++, mergeable partial
-    sketches), exact event counts."""
+def approx_distinct_users(audit: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Distinct identities per workspace and day from mergeable sketches: exact while they are few
+    (the sketch then lists their hashes), within about 1% beyond; exact event counts."""
     ident = identity_key()
     return (audit.where(ident.isNotNull())
             .groupBy("workspace_id", "event_date")
-            .agg(F.approx_count_distinct(ident, rsd).alias("approx_users"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(ident, log_registers)).alias("approx_users"),
                  F.count(F.lit(1)).alias("event_count")))
 
 

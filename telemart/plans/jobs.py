@@ -8,6 +8,7 @@ driver; all table data stays distributed.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,11 @@ from telemart.sources import sinks
 from telemart.sources.feeds import FEEDS, FeedSpec, select_new, source_view
 from telemart.sources.tables import Raw, read_table
 
+log = logging.getLogger(__name__)
+
+#: Queries that define a bronze table under another name than its feed's.
+INGEST_NAMES = {"job_run_timeline": "ingest_job_runs", "job_task_run_timeline": "ingest_task_runs"}
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("source_table_name", T.StringType()),
     T.StructField("target_table_name", T.StringType()),
@@ -47,7 +53,8 @@ class LedgerStore:
 
     def read(self) -> DataFrame:
         if sinks.table_exists(self.spark, self.path):
-            return sinks.read_evolving(self.spark, self.path).select(*cursors.LEDGER_COLUMNS)
+            return sinks.read_known(self.spark, self.path, LEDGER_SCHEMA).select(
+                *cursors.LEDGER_COLUMNS)
         return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def append(self, rows: DataFrame) -> None:
@@ -91,12 +98,9 @@ def ingest_feed(spark: SparkSession, source: DataFrame, spec: FeedSpec, bronze_r
                       .select("record_hash"))
             rows = rows.join(loaded, "record_hash", "left_anti").select(*rows.columns)
         obs = Observation(f"load_{spec.name}_{int(started * 1000)}")
-        # Range-partitioned on the table's partition values: each (workspace, day) lands in few
-        # files, and a hot workspace is still split across tasks.
-        laid = rows.repartitionByRange(*spec.partition_cols)
-        observed = laid.observe(obs, F.count(F.lit(1)).alias("n"),
-                                F.max(spec.cursor_col).alias("hi"))
-        sinks.append(observed, path, spec.partition_cols)
+        observed = sinks.by_partition(rows, spec.partition_cols, "record_hash").observe(
+            obs, F.count(F.lit(1)).alias("n"), F.max(spec.cursor_col).alias("hi"))
+        sinks.append(observed, path, spec.partition_cols, arranged=True)
         stats = obs.get
         n, hi = int(stats.get("n") or 0), stats.get("hi")
         if n > 0:
@@ -106,11 +110,17 @@ def ingest_feed(spark: SparkSession, source: DataFrame, spec: FeedSpec, bronze_r
                 F.lit(n), F.lit(ms), F.lit(None), as_of)))
         return {"feed": spec.name, "status": "SUCCESS", "rows_loaded": n, "cursor_value": hi}
     except Exception as exc:
-        ledger.append(_one_row(spark, cursors.ledger_row(
-            spec.source_name, spec.target_name, spec.cursor_col, F.lit(None), "FAILED",
-            F.lit(0), F.lit(int((time.time() - started) * 1000)), F.lit(str(exc)[:2000]),
-            as_of)))
-        return {"feed": spec.name, "status": "FAILED", "rows_loaded": 0, "cursor_value": None}
+        return _failed(spark, spec, ledger, as_of, exc, started)
+
+
+def _failed(spark: SparkSession, spec: FeedSpec, ledger: LedgerStore, as_of, exc: Exception,
+            started: float) -> dict:
+    """Records a failed load; the cursor stays where it was."""
+    log.error("loading %s failed", spec.name, exc_info=exc)
+    ledger.append(_one_row(spark, cursors.ledger_row(
+        spec.source_name, spec.target_name, spec.cursor_col, F.lit(None), "FAILED", F.lit(0),
+        F.lit(int((time.time() - started) * 1000)), F.lit(str(exc)), as_of)))
+    return {"feed": spec.name, "status": "FAILED", "rows_loaded": 0, "cursor_value": None}
 
 
 FEED_STATUS_SCHEMA = T.StructType([
@@ -124,11 +134,13 @@ def run_bronze(spark: SparkSession, raw: Raw, bronze_root: str, ledger: LedgerSt
     """Load every feed; one failing feed does not stop the others. One status row per feed."""
     results = []
     for name, spec in FEEDS.items():
+        started = time.time()
         try:
             source = raw.table(name)
-        except Exception:
+        except Exception as exc:  # only a feed that has not been delivered counts as empty
             results.append({"feed": name, "status": "SUCCESS", "rows_loaded": 0,
-                            "cursor_value": None})
+                            "cursor_value": None} if "PATH_NOT_FOUND" in str(exc)
+                           else _failed(spark, spec, ledger, as_of, exc, started))
             continue
         results.append(ingest_feed(spark, source, spec, bronze_root, ledger, as_of))
     return spark.createDataFrame(results, FEED_STATUS_SCHEMA)
@@ -148,15 +160,6 @@ def bronze_load_all(spark: SparkSession, root: str, out_root: str | None = None,
     return run_bronze(spark, Raw(spark, root), f"{out_root}/bronze", ledger, as_of)
 
 
-def _bronze_sources(spark: SparkSession, bronze_root: str) -> dict[str, DataFrame]:
-    out = {}
-    for name, spec in FEEDS.items():
-        path = f"{bronze_root}/{name}"
-        if sinks.table_exists(spark, path):
-            out[name] = source_view(sinks.read_evolving(spark, path), spec)
-    return out
-
-
 def _silver_tables(src: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str] | None]]:
     """Silver tables from bronze source views: name -> (frame, partition columns)."""
     compute = staging.stage_compute(src["clusters"], src["warehouses"])
@@ -193,11 +196,15 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
 
     feed_status = run_bronze(spark, Raw(spark, root), bronze_root, ledger, as_of).collect()
     bronze_ok = all(r["status"] == "SUCCESS" for r in feed_status)
+    bronze = {name: sinks.read_evolving(spark, f"{bronze_root}/{name}") for name in FEEDS
+              if sinks.table_exists(spark, f"{bronze_root}/{name}")}
     for r in feed_status:
-        path = f"{bronze_root}/{r['feed']}"
-        rows = sinks.read_evolving(spark, path).count() if sinks.table_exists(spark, path) else 0
-        report.append({"stage": "BRONZE", "target": f"ingest_{r['feed']}",
-                       "status": r["status"], "rows": rows})
+        name = r["feed"]
+        report.append({"stage": "BRONZE", "target": INGEST_NAMES.get(name, f"ingest_{name}"),
+                       "status": r["status"],
+                       "rows": bronze[name].count() if name in bronze else 0})
+    sources = {name: source_view(df, FEEDS[name]) for name, df in bronze.items()}
+    schemas: dict[str, T.StructType] = {}
 
     silver_names = ["silver_billing_usage", "silver_list_prices", "silver_workflow_runs",
                     "silver_task_runs", "silver_query_history", "silver_audit_log",
@@ -209,19 +216,26 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
         report.extend({"stage": stage, "target": n, "status": "SKIPPED", "rows": None}
                       for n in names)
 
+    def write(name: str, root_dir: str, df: DataFrame, parts: list[str] | None,
+              reads_target: bool = False) -> int:
+        """Replaces a table and returns its number of rows."""
+        sinks.overwrite(df, f"{root_dir}/{name}", parts, reads_target)
+        schemas[name] = df.schema
+        return read(name, root_dir).count()
+
     def read(name: str, root_dir: str) -> DataFrame:
-        return sinks.read_evolving(spark, f"{root_dir}/{name}")
+        return sinks.read_known(spark, f"{root_dir}/{name}", schemas[name])
 
     silver_ok = False
     if bronze_ok:
         try:
-            tables = _silver_tables(_bronze_sources(spark, bronze_root))
+            tables = _silver_tables(sources)
             for name, (df, parts) in tables.items():
-                sinks.overwrite(df, f"{silver_root}/{name}", parts, reads_target=False)
                 report.append({"stage": "SILVER", "target": name, "status": "SUCCESS",
-                               "rows": read(name, silver_root).count()})
+                               "rows": write(name, silver_root, df, parts)})
             silver_ok = True
         except Exception:
+            log.exception("stage SILVER failed")
             report.append({"stage": "SILVER", "target": "silver", "status": "FAILED", "rows": None})
     else:
         skip("SILVER", silver_names)
@@ -239,11 +253,12 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
             keys = ["workspace_id", "run_id"]
             with_metrics = runs.select(*[c for c in runs.columns if c not in m.columns or c in keys]) \
                 .join(m, keys, "left")
-            sinks.overwrite(with_metrics, f"{silver_root}/silver_workflow_runs", ["start_date"])
             report.append({"stage": "METRICS", "target": "run_metrics", "status": "SUCCESS",
-                           "rows": read("silver_workflow_runs", silver_root).count()})
+                           "rows": write("silver_workflow_runs", silver_root, with_metrics,
+                                         ["start_date"], reads_target=True)})
             metrics_ok = True
         except Exception:
+            log.exception("stage METRICS failed")
             report.append({"stage": "METRICS", "target": "run_metrics", "status": "FAILED",
                            "rows": None})
     else:
@@ -254,11 +269,10 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
             ch = read("compute_history_build", silver_root)
             wh = read("workflow_history_build", silver_root)
             q = read("silver_query_history", silver_root)
-            src = _bronze_sources(spark, bronze_root)
             facts = {
                 "dim_compute": gold.dim_compute(ch),
                 "dim_workflow": gold.dim_workflow(wh),
-                "dim_user": gold.dim_user(src["query_history"], src["audit_log"]),
+                "dim_user": gold.dim_user(sources["query_history"], sources["audit_log"]),
                 "dim_sku": gold.dim_sku(read("silver_billing_usage", silver_root)),
                 "fct_billing_usage": gold.fct_billing_usage(read("silver_billing_usage",
                                                                  silver_root)),
@@ -269,10 +283,10 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
                                                                          silver_root)),
             }
             for name, df in facts.items():
-                sinks.overwrite(df, f"{gold_root}/{name}", reads_target=False)
                 report.append({"stage": "GOLD", "target": name, "status": "SUCCESS",
-                               "rows": read(name, gold_root).count()})
+                               "rows": write(name, gold_root, df, None)})
         except Exception:
+            log.exception("stage GOLD failed")
             report.append({"stage": "GOLD", "target": "gold", "status": "FAILED", "rows": None})
     else:
         skip("GOLD", gold_names)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemart.session import work_dir
 
@@ -43,29 +44,36 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumns(dates) if dates else df
 
 
+def read_known(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table whose schema the caller knows; no file is opened before the query runs."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists and holds data files (checked on the filesystem, no read)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-    except Exception:  # no JVM gateway (e.g. a remote session): probe by reading
-        pass
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-
-
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows; files with new columns are accepted (readers merge schemas)."""
-    w = df.write.mode("append")
+    """Whether a table folder exists and holds data (looks at names only)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(
+        not entry.getPath().getName().startswith(("_", ".")) for entry in fs.listStatus(folder))
+
+
+def by_partition(df: DataFrame, partition_by: list[str] | None, within: str | None = None
+                 ) -> DataFrame:
+    """Rows in ranges of their partition values, as many as the session has shuffle partitions, so
+    that the files of many small values are written in parallel and each value has one file, or two
+    where ranges meet. ``within`` also splits a single large value."""
+    if not partition_by:
+        return df
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *partition_by, *([within] if within else []))
+
+
+def append(df: DataFrame, path: str, partition_by: list[str] | None = None,
+           arranged: bool = False) -> None:
+    """Append rows; files with new columns are accepted (readers merge schemas). ``arranged`` rows
+    are already brought together by partition."""
+    w = (df if arranged else by_partition(df, partition_by)).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -82,7 +90,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Replace a table with the frame's rows. When the frame may read the table itself
     (``reads_target``), its rows are first materialised as a checkpoint."""
     staged = materialize(df) if reads_target else df
-    w = staged.write.mode("overwrite")
+    w = by_partition(staged, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -95,7 +103,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        by_partition(staged, partition_by).write.mode("overwrite").partitionBy(
+            *partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

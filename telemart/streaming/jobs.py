@@ -22,13 +22,13 @@ from telemart.sources.tables import table_path
 
 def feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None
                 ) -> DataFrame:
-    """A raw feed under ``folder`` as a file stream (schema taken from the files at start)."""
+    """A raw feed under ``folder`` as a file stream (schema taken from the files at start). The feed
+    is a Parquet file, a folder of part files, or several of either whose names start alike."""
     schema = spark.read.parquet(table_path(folder, table)).schema
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
@@ -121,49 +121,55 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def failed_access_counts(audit: DataFrame, dedup_horizon: str = "1 day") -> DataFrame:
-    """Streaming counts of 401/403 responses per workspace, identity and ten-minute window.
-
-    Event ids are de-duplicated within the horizon; the window state is kept until the event-time
-    watermark passes it, so memory stays bounded on an endless stream.
-    """
+def failed_requests(audit: DataFrame) -> DataFrame:
+    """The 401 and 403 responses to a known identity, each event id once."""
     ident = F.coalesce("user_identity.user_id", "user_identity.email",
                        "user_identity.service_principal_name")
-    failed = (audit.withWatermark("event_time", dedup_horizon)
-              .dropDuplicatesWithinWatermark(["event_id"])
-              .where(F.col("response.status_code").isin(401, 403) & ident.isNotNull())
-              .select("workspace_id", ident.alias("identity"), "event_time"))
-    return (failed.groupBy("workspace_id", "identity",
-                           F.window("event_time", "10 minutes").alias("w"))
+    return (audit.where(F.col("response.status_code").isin(401, 403) & ident.isNotNull())
+            .select("event_id", "workspace_id", ident.alias("identity"), "event_time",
+                    F.to_date("event_time").alias("event_date"))
+            .dropDuplicates(["event_date", "event_id"]))
+
+
+def failed_access_counts(failed: DataFrame, threshold: int) -> DataFrame:
+    """Ten-minute windows with at least ``threshold`` failed requests of one identity."""
+    window = F.window("event_time", "10 minutes").alias("w")
+    return (failed.groupBy("event_date", "workspace_id", "identity", window)
             .agg(F.count(F.lit(1)).alias("failed_count"))
+            .where(F.col("failed_count") >= threshold)
             .select("workspace_id", "identity", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "failed_count"))
+                    F.col("w.end").alias("window_end"), "failed_count", "event_date"))
 
 
-def alerts_batch(spark: SparkSession, updates: DataFrame, alerts_path: str,
-                 threshold: int = 3) -> None:
-    """Upsert updated window counts into the alert table; windows at or above the threshold."""
-    keys = ["workspace_id", "identity", "window_start"]
-    fresh = updates.where(F.col("failed_count") >= threshold)
-    if sinks.table_exists(spark, alerts_path):
-        kept = sinks.read_evolving(spark, alerts_path).join(updates.select(*keys), keys, "left_anti")
-        fresh = kept.unionByName(fresh)
-    sinks.overwrite(fresh.select(*ALERT_SCHEMA.fieldNames()), alerts_path)
+def alerts_batch(spark: SparkSession, batch: DataFrame, events_path: str, alerts_path: str,
+                 threshold: int) -> None:
+    """Store the batch's new failed requests and count the days they touch again.
+
+    Requests are kept by day, so events count whenever they arrive, in any order, and a repeated
+    batch adds nothing. The touched days reach the scans as literals: only they are read.
+    """
+    new = sinks.materialize(failed_requests(batch))
+    days = [r[0] for r in new.select("event_date").distinct().collect()]
+    if not days:
+        return
+    if sinks.table_exists(spark, events_path):
+        known = sinks.read_known(spark, events_path, new.schema).where(
+            F.col("event_date").isin(days))
+        new = new.join(known, ["event_date", "event_id"], "left_anti").select(*new.columns)
+    sinks.append(new, events_path, ["event_date"])
+    touched = sinks.read_known(spark, events_path, new.schema).where(F.col("event_date").isin(days))
+    sinks.replace_partitions(failed_access_counts(touched, threshold), alerts_path, ["event_date"])
 
 
 def failed_access_stream(spark: SparkSession, folder: str, alerts_path: str, checkpoint: str,
                          max_files: int | None = None, available_now: bool = True,
                          threshold: int = 3) -> DataFrame:
-    """Alert on identities with repeated failed requests; returns the alert table once drained."""
+    """Alert on identities with repeated failed requests; returns the alert table once drained. The
+    failed requests themselves are kept beside it, in ``<alerts_path>_events``."""
     ensure_utc(spark)
-    counts = failed_access_counts(feed_stream(spark, folder, "audit_log", max_files))
-    q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda df, _id: alerts_batch(spark, df, alerts_path, threshold))
-         .option("checkpointLocation", checkpoint))
-    q = q.trigger(availableNow=True) if available_now else q
-    query = q.start()
-    if available_now:
-        query.awaitTermination()
+    stream = feed_stream(spark, folder, "audit_log", max_files)
+    _run(stream, lambda df, _id: alerts_batch(spark, df, f"{alerts_path}_events", alerts_path,
+                                              threshold), checkpoint, available_now)
     if not sinks.table_exists(spark, alerts_path):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return sinks.read_evolving(spark, alerts_path)
+    return sinks.read_evolving(spark, alerts_path).select(*ALERT_SCHEMA.fieldNames())
