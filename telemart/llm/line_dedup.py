@@ -108,32 +108,38 @@ def _enough(overlap: Column, sizes: Column, similarity: float) -> Column:
 
 
 def _with_partner(sets: DataFrame, similarity: float) -> DataFrame:
-    """Sets (``words`` being prefixes) that pass all filters with some other set."""
-    rows = sets.select("set_a", "set_b", "size", "map_a", "map_b",
-                       F.posexplode("words").alias("place", "word"))
+    """``set_a`` of the sets (``words`` being prefixes) that pass all filters with some other set.
+
+    Only candidates are sought here, so half of each word's and of each set's hash will do.
+    """
+    rows = sets.select("set_a", "size", "map_a", "map_b",
+                       F.posexplode("words").alias("place", "word")).withColumn(
+        "word", F.col("word").bitwiseAND(0x7FFFFFFF).cast("int"))
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     differing = sum(F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}")))
                     for m in ("map_a", "map_b"))
     after = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    other = (F.col("x.set_a") != F.col("y.set_a")) | (F.col("x.set_b") != F.col("y.set_b"))
-    return x.join(y, (F.col("x.word") == F.col("y.word")) & other
+    return x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.set_a") != F.col("y.set_a"))
                   & _enough(F.least("x.size", "y.size"), sizes, similarity)
                   & _enough(after, sizes, similarity)
                   & _enough((sizes - differing) / 2, sizes, similarity), "left_semi").select(
-        "set_a", "set_b").distinct()
+        "set_a").distinct()
 
 
 def _near_earlier(sets: DataFrame, similarity: float) -> DataFrame:
-    """Sets (``words`` being whole) that are similar to a set with an earlier first line."""
+    """``row`` and ``line`` of the sets' first lines, for sets (``words`` being whole) that are
+    similar to a set with an earlier first line."""
     prefix = F.col("size") - F.ceil(F.col("size") * similarity - _EPSILON) + 1
-    rows = sets.withColumn("word", F.explode(F.slice("words", F.lit(1), prefix.cast("int"))))
+    # Both sides of the join need the same columns, so one shuffle serves both.
+    rows = sets.select("first", "size", "words", F.explode(
+        F.slice("words", F.lit(1), prefix.cast("int"))).alias("word"))
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     return x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("y.first") < F.col("x.first"))
                   & _enough(F.least("x.size", "y.size"), sizes, similarity)
                   & _enough(F.size(F.array_intersect("x.words", "y.words")), sizes, similarity),
-                  "left_semi").select("set_a", "set_b").distinct()
+                  "left_semi").select("first.row", "first.line").distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
@@ -157,8 +163,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     sets = stored(lines.groupBy("set_a", "set_b").agg(first.alias("s"), F.count("*").alias("n"))
                   .select("set_a", "set_b", "s.*", "n"))
     place = F.struct("doc_id", "row", "line").alias("first")
-    likely = _with_partner(sets, similarity).join(sets, ["set_a", "set_b"]).select(
-        "set_a", "set_b", "row", "line", place)
+    likely = sets.join(_with_partner(sets, similarity), "set_a", "left_semi").select(
+        "row", "line", place)
     likely = stored(likely)
 
     owners = likely.select(F.col("row").alias(ROW)).distinct()
@@ -168,8 +174,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     near = stored(_near_earlier(stored(whole), similarity)).withColumn("near", F.lit(True))
 
     # Only sets with several lines or an earlier similar set remove anything.
-    known = sets.select("set_a", "set_b", "n", place).join(near, ["set_a", "set_b"], "left").where(
-        "n > 1 or near")
+    known = sets.select("set_a", "set_b", "n", place, "row", "line").join(
+        near, ["row", "line"], "left").where("n > 1 or near").drop("row", "line")
     here = F.struct("doc_id", "row", "line")
     removed = lines.select("row", "doc_id", "line", "set_a", "set_b").join(
         known, ["set_a", "set_b"]).where(F.col("near").isNotNull() | (here != F.col("first")))
