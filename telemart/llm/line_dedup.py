@@ -13,88 +13,124 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemart.llm.rows import ROW, numbered, stored, whole_text
+from telemart.llm.rows import ROW, numbered, tabled, whole_text
 
 SIMILARITY = 0.8
 #: Word frequencies are kept for this many groups of words; only the order depends on them.
 FREQUENCY_SLOTS = 1 << 16
-#: Characters tokenised at once.
-BLOCK_CHARS = 2_000_000
 _EPSILON = 1e-9
+#: Bytes hashed at once; longer lines and words extend a block.
+BLOCK_BYTES = 2_000_000
 LINES = ("row long, doc_id long, line int, set_a long, set_b long, size int, map_a long, "
          "map_b long, words array<long>")
 
 
-def _word_blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(text number, line number, word hash)`` arrays with an entry for each word."""
-    digest = xxhash.xxh64_intdigest
-    owners, lines, hashes, size = [], [], [], 0
-
-    def arrays() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        counts = np.array([len(h) for h in hashes], np.int64)
-        flat = np.array([x for h in hashes for x in h], np.uint64)
-        return np.repeat(np.array(owners, np.int64), counts), np.repeat(
-            np.array(lines, np.int64), counts), flat
-
-    for owner, text in enumerate(texts):
-        for number, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
-            owners.append(owner)
-            lines.append(number)
-            hashes.append([digest(w) for w in line.split()])
-            size += len(line) + 1
-            if size > BLOCK_CHARS:
-                yield arrays()
-                owners, lines, hashes, size = [], [], [], 0
-    yield arrays()
+def _mix(x: np.ndarray) -> np.ndarray:
+    """A one-to-one scramble of 64-bit values."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SPACES = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+#: What each byte adds to the hash of its word; white space adds nothing.
+_BYTES = np.where(_SPACES, np.uint64(0), _mix(np.arange(1, 257, dtype=np.uint64) * _BASE))
+
+
+def _cuts(starts: np.ndarray, end: int) -> list[tuple[int, int]]:
+    """Ranges from 0 to ``end`` of about ``BLOCK_BYTES`` that begin at one of the sorted starts."""
+    later = np.searchsorted(starts, np.arange(BLOCK_BYTES, end, BLOCK_BYTES))
+    edges = np.unique([0, *starts[later[later < len(starts)]], end]).tolist()
+    return list(zip(edges, edges[1:], strict=False))
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of the words that begin at ``starts``, the first being 0."""
+    lengths = np.diff(np.append(starts, len(data)))
+    powers = np.cumprod(np.full(lengths.max(), _BASE))
+    inside = np.arange(len(data)) - np.repeat(starts, lengths)
+    return _mix(np.add.reduceat(_BYTES[data] * powers[inside], starts))
+
+
+def _word_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(text number, line number, word hash)`` arrays with an entry for each word, for blocks of
+    whole lines."""
+    texts = texts.cast(pa.large_string())
+    _, ends, content = texts.buffers()
+    if not len(texts) or content is None:
+        return
+    offsets = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(content, np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    breaks = np.flatnonzero(data == ord("\n")) + 1
+    before = np.searchsorted(breaks, offsets, "right")
+    for low, high in _cuts(np.union1d(breaks, offsets), len(data)):
+        block = data[low:high]
+        space = _SPACES[block]
+        begins = ~space
+        begins[1:] &= space[:-1]
+        own = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high)] - low
+        begins[own] = ~space[own]
+        starts = np.flatnonzero(begins)
+        if not len(starts):
+            continue
+        block, places = block[starts[0]:], starts - starts[0]
+        words = np.concatenate([
+            _hash_words(block[a:b], places[slice(*np.searchsorted(places, [a, b]))] - a)
+            for a, b in _cuts(places, len(block))])
+        owner = np.searchsorted(offsets, starts + low, "right") - 1
+        yield owner, np.searchsorted(breaks, starts + low, "right") - before[owner], words
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(FREQUENCY_SLOTS, np.int64)
     for batch in batches:
-        for _, _, words in _word_blocks(batch.column("text").to_pylist()):
+        for _, _, words in _word_blocks(batch.column("text")):
             slots = (words % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)
             counts += np.bincount(slots, minlength=FREQUENCY_SLOTS)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
 
 
-def _describe_lines(frequency: np.ndarray, similarity: float, whole_sets: bool):
+def _describe_lines(rarity: np.ndarray, similarity: float, whole_sets: bool):
     """Rows of ``LINES`` for lines with words; ``words`` are the prefix or the whole set, rarest
-    first."""
+    first. ``rarity`` has the place of each group of words in the order of frequency."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(ROW).to_numpy()
             ids = batch.column("doc_id")
-            for owner, line, word in _word_blocks(batch.column("text").to_pylist()):
-                if not len(word):
-                    continue
-                rank = frequency[(word % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)]
-                order = np.lexsort((word, rank, line, owner))
-                owner, line, word = owner[order], line[order], word[order]
-                starts = np.append(True, (owner[1:] != owner[:-1]) | (line[1:] != line[:-1]))
-                distinct = starts | np.append(True, word[1:] != word[:-1])
-                owner, line, word = owner[distinct], line[distinct], word[distinct]
-                at = np.flatnonzero(starts[distinct])
+            for owner, line, word in _word_blocks(batch.column("text")):
+                new_line = np.append(True, (owner[1:] != owner[:-1]) | (line[1:] != line[:-1]))
+                number = np.cumsum(new_line).astype(np.uint64)
+                rank = rarity[(word % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)]
+                # By line, rarity, then hash; a block has fewer than 2**21 lines.
+                order = np.argsort(number << np.uint64(43) | rank << np.uint64(27)
+                                   | word >> np.uint64(37))
+                word, number = word[order], number[order]
+                distinct = np.append(True, (number[1:] != number[:-1]) | (word[1:] != word[:-1]))
+                word, number = word[distinct], number[distinct]
+                owner, line = owner[new_line], line[new_line]
+                at = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
                 size = np.diff(np.append(at, len(word)))
                 keep = size if whole_sets else size - np.ceil(
                     similarity * size - _EPSILON).astype(np.int64) + 1
                 inside = np.arange(len(word)) - np.repeat(at, size) < np.repeat(keep, size)
+                # A bit flips for each word, so sets differ in at least as many words as bits.
                 bits = np.uint64(1) << (word >> np.uint64(57) & np.uint64(63))
                 upper = (word >> np.uint64(56) & np.uint64(1)).astype(bool)
-                mixed = (word ^ (word >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-                sums = [np.add.reduceat(word, at), np.bitwise_xor.reduceat(mixed, at)]
-                maps = [np.bitwise_or.reduceat(np.where(half, bits, np.uint64(0)), at)
+                sums = [np.add.reduceat(word, at), np.bitwise_xor.reduceat(_mix(word), at)]
+                maps = [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), at)
                         for half in (upper, ~upper)]
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(keep)), pa.int32()),
                     pa.array(word[inside].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[owner[at]]), ids.take(pa.array(owner[at])).cast(pa.int64()),
-                     pa.array(line[at], pa.int32()), *(pa.array(s.view(np.int64)) for s in sums),
+                    [pa.array(rows[owner]), ids.take(pa.array(owner)).cast(pa.int64()),
+                     pa.array(line, pa.int32()), *(pa.array(s.view(np.int64)) for s in sums),
                      pa.array(size, pa.int32()), *(pa.array(m.view(np.int64)) for m in maps),
                      lists],
                     ["row", "doc_id", "line", "set_a", "set_b", "size", "map_a", "map_b", "words"])
@@ -157,21 +193,22 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
         "slot").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
     frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    rarity = np.argsort(np.argsort(frequency, kind="stable")).astype(np.uint64)
 
-    lines = texts.mapInArrow(_describe_lines(frequency, similarity, False), LINES)
+    lines = tabled(texts.mapInArrow(_describe_lines(rarity, similarity, False), LINES))
     first = F.min(F.struct("doc_id", "row", "line", "size", "map_a", "map_b", "words"))
-    sets = stored(lines.groupBy("set_a", "set_b").agg(first.alias("s"), F.count("*").alias("n"))
+    sets = tabled(lines.groupBy("set_a", "set_b").agg(first.alias("s"), F.count("*").alias("n"))
                   .select("set_a", "set_b", "s.*", "n"))
     place = F.struct("doc_id", "row", "line").alias("first")
     likely = sets.join(_with_partner(sets, similarity), "set_a", "left_semi").select(
         "row", "line", place)
-    likely = stored(likely)
+    likely = tabled(likely)
 
     owners = likely.select(F.col("row").alias(ROW)).distinct()
     whole = (texts.join(owners, ROW, "left_semi")
-             .mapInArrow(_describe_lines(frequency, similarity, True), LINES)
+             .mapInArrow(_describe_lines(rarity, similarity, True), LINES)
              .select("row", "line", "size", "words").join(likely, ["row", "line"]))
-    near = stored(_near_earlier(stored(whole), similarity)).withColumn("near", F.lit(True))
+    near = tabled(_near_earlier(tabled(whole), similarity)).withColumn("near", F.lit(True))
 
     # Only sets with several lines or an earlier similar set remove anything.
     known = sets.select("set_a", "set_b", "n", place, "row", "line").join(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemart.session import work_dir
+from telemart.session import new_run_dir, work_dir
 
 #: Name of the column that tells repeated rows apart while an operator runs.
 ROW = "__row_position"
@@ -35,3 +35,11 @@ def stored(df: DataFrame) -> DataFrame:
     them instead of computing them again, also after an executor is lost."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def tabled(df: DataFrame) -> DataFrame:
+    """The rows as a Parquet table in the cluster's shared folder: smaller than a checkpoint, and
+    later steps read only the columns that they need."""
+    path = new_run_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
