@@ -143,14 +143,18 @@ def _enough(overlap: Column, sizes: Column, similarity: float) -> Column:
     return overlap * (1 + similarity) >= sizes * similarity - _EPSILON
 
 
-def _with_partner(sets: DataFrame, similarity: float) -> DataFrame:
-    """``set_a`` of the sets (``words`` being prefixes) that pass all filters with some other set.
+def _short(word: Column) -> Column:
+    """31 bits of a word's hash."""
+    return word.bitwiseAND(0x7FFFFFFF).cast("int")
+
 
-    Only candidates are sought here, so half of each word's and of each set's hash will do.
+def _with_partner(sets: DataFrame, similarity: float) -> DataFrame:
+    """``set_a`` of the sets (``words`` being prefixes) that pass all filters with some other set,
+    and ``shared``, the prefix words under which they do; the other set has the same words there.
     """
     rows = sets.select("set_a", "size", "map_a", "map_b",
                        F.posexplode("words").alias("place", "word")).withColumn(
-        "word", F.col("word").bitwiseAND(0x7FFFFFFF).cast("int"))
+        "word", _short(F.col("word")))
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     differing = sum(F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}")))
@@ -159,17 +163,19 @@ def _with_partner(sets: DataFrame, similarity: float) -> DataFrame:
     return x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.set_a") != F.col("y.set_a"))
                   & _enough(F.least("x.size", "y.size"), sizes, similarity)
                   & _enough(after, sizes, similarity)
-                  & _enough((sizes - differing) / 2, sizes, similarity), "left_semi").select(
-        "set_a").distinct()
+                  & _enough((sizes - differing) / 2, sizes, similarity), "left_semi").groupBy(
+        "set_a").agg(F.collect_set("word").alias("shared"))
 
 
 def _near_earlier(sets: DataFrame, similarity: float) -> DataFrame:
     """``row`` and ``line`` of the sets' first lines, for sets (``words`` being whole) that are
-    similar to a set with an earlier first line."""
-    prefix = F.col("size") - F.ceil(F.col("size") * similarity - _EPSILON) + 1
+    similar to a set with an earlier first line.
+
+    Each row carries its whole set, so words are short here: two different words of a pair of lines
+    look equal in about one of a million pairs, which adds one to their overlap.
+    """
     # Both sides of the join need the same columns, so one shuffle serves both.
-    rows = sets.select("first", "size", "words", F.explode(
-        F.slice("words", F.lit(1), prefix.cast("int"))).alias("word"))
+    rows = sets.select("first", "size", "words", F.explode("shared").alias("word"))
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     return x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("y.first") < F.col("x.first"))
@@ -200,14 +206,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     sets = tabled(lines.groupBy("set_a", "set_b").agg(first.alias("s"), F.count("*").alias("n"))
                   .select("set_a", "set_b", "s.*", "n"))
     place = F.struct("doc_id", "row", "line").alias("first")
-    likely = sets.join(_with_partner(sets, similarity), "set_a", "left_semi").select(
-        "row", "line", place)
-    likely = tabled(likely)
+    likely = tabled(sets.join(_with_partner(sets, similarity), "set_a").select(
+        "row", "line", place, "shared"))
 
     owners = likely.select(F.col("row").alias(ROW)).distinct()
     whole = (texts.join(owners, ROW, "left_semi")
              .mapInArrow(_describe_lines(rarity, similarity, True), LINES)
-             .select("row", "line", "size", "words").join(likely, ["row", "line"]))
+             .select("row", "line", "size", F.transform("words", _short).alias("words"))
+             .join(likely, ["row", "line"]))
     near = tabled(_near_earlier(tabled(whole), similarity)).withColumn("near", F.lit(True))
 
     # Only sets with several lines or an earlier similar set remove anything.
