@@ -56,6 +56,13 @@ def reliability(df: DataFrame, state: str = "result_state", success_states=("SUC
                           (F.col("success") - F.lit(2) * F.col("failure")).cast("int"))
 
 
+def onto_runs(runs: DataFrame, found: DataFrame) -> DataFrame:
+    """The runs with their metrics as further columns; earlier values of these are replaced."""
+    keys = ["workspace_id", "run_id"]
+    kept = [c for c in runs.columns if c not in found.columns or c in keys]
+    return runs.select(*kept).join(found, keys, "left")
+
+
 def run_error_classification(runs: DataFrame, timeout_ms: int = RUN_LIMIT_MS) -> DataFrame:
     return runs.select(
         "workspace_id", "run_id", "result_state", "error_message",

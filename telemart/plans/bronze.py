@@ -1,22 +1,49 @@
-"""Bronze loads of single feeds: the rows a load past a cursor appends.
+"""Bronze loads of single feeds.
 
-``load_feed`` is the pure selection (what would be appended); ``jobs.ingest_feed`` performs the
-append and the ledger update with the same selection.
+Each appends a feed's new rows to its bronze table, advances the feed's cursor in the load ledger and
+returns the rows. Tables and ledger lie under ``out_root``; without one, a fresh folder is used.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from telemart.operators import cursors
+from telemart.operators.staging import task_definitions
 from telemart.plans.common import PERIOD_END
-from telemart.sources.feeds import FEEDS, select_new
+from telemart.plans.jobs import LedgerStore, ingest_feed
+from telemart.session import ensure_utc, new_run_dir
+from telemart.sources import sinks
+from telemart.sources.feeds import FEEDS, OPTIONAL_FEEDS, FeedSpec, select_new
 from telemart.sources.tables import Raw
 
 
-def load_feed(spark: SparkSession, root: str, feed: str, cursor=None,
-              as_of=PERIOD_END) -> DataFrame:
-    """Rows of ``feed`` past ``cursor`` (none: everything) wrapped for bronze."""
-    return select_new(Raw(spark, root).table(feed), FEEDS[feed], cursor, as_of)
+def load_source(spark: SparkSession, source: DataFrame, spec: FeedSpec, cursor=None,
+                as_of=PERIOD_END, out_root: str | None = None) -> DataFrame:
+    """Load the rows past ``cursor`` (none: the ledger's, or everything) and return the bronze rows
+    past it. A load that finds nothing new returns no rows; a failed one is in the ledger and raises.
+    """
+    ensure_utc(spark)
+    out_root = out_root or new_run_dir(spark, spec.name)
+    ledger = LedgerStore(spark, f"{out_root}/ledger")
+    if cursor is None:
+        cursor = cursors.cursor_for(ledger.read(), spec.source_name, spec.target_name,
+                                    spec.cursor_col)
+    result = ingest_feed(spark, source, spec, f"{out_root}/bronze", ledger, as_of, cursor)
+    if result["status"] != "SUCCESS":
+        raise RuntimeError(f"loading {spec.name} failed; the ledger under {out_root} has the error")
+    schema = select_new(source, spec, cursor, as_of).schema
+    if not result["rows_loaded"]:
+        return spark.createDataFrame([], schema)
+    stored = sinks.read_known(spark, f"{out_root}/bronze/{spec.name}", schema)
+    return stored.where(F.col(spec.cursor_col) > F.lit(cursor or cursors.EPOCH_START).cast(
+        "timestamp")).select(*schema.names)
+
+
+def load_feed(spark: SparkSession, root: str, feed: str, cursor=None, as_of=PERIOD_END,
+              out_root: str | None = None) -> DataFrame:
+    return load_source(spark, Raw(spark, root).table(feed), FEEDS[feed], cursor, as_of, out_root)
 
 
 def ingest_billing_usage(spark: SparkSession, root: str, cursor=None) -> DataFrame:
@@ -67,7 +94,5 @@ def ingest_job_tasks(spark: SparkSession, root: str, cursor=None) -> DataFrame:
     """Job task definitions past the cursor into bronze. Without a task definition feed the
     definitions are derived from the task run timeline (first period showing each dependency
     list)."""
-    from telemart.operators.staging import task_definitions
-    from telemart.sources.feeds import OPTIONAL_FEEDS
     defs = task_definitions(Raw(spark, root).job_task_run_timeline)
-    return select_new(defs, OPTIONAL_FEEDS["job_tasks"], cursor, PERIOD_END)
+    return load_source(spark, defs, OPTIONAL_FEEDS["job_tasks"], cursor)

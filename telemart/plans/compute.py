@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemart.operators import gold, reports, tagging
 from telemart.plans import common
+from telemart.session import new_run_dir
+from telemart.sources import sinks
 from telemart.sources.tables import Raw
 
 
@@ -15,9 +17,11 @@ def stage_compute(spark: SparkSession, root: str) -> DataFrame:
     return common.staged_compute(Raw(spark, root))
 
 
-def compute_history_build(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of clusters and warehouses."""
-    return common.compute_history(Raw(spark, root))
+def compute_history_build(spark: SparkSession, root: str, out_root: str | None = None
+                          ) -> DataFrame:
+    """Builds and stores the type-2 history of clusters and warehouses."""
+    folder = out_root or new_run_dir(spark, "silver")
+    return sinks.store(common.compute_history(Raw(spark, root)), f"{folder}/compute_history")
 
 
 def dim_compute(spark: SparkSession, root: str) -> DataFrame:

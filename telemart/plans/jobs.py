@@ -250,9 +250,7 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
             cost = enrich.run_cost(runs, priced)
             util = enrich.run_utilization(runs, usage, read("silver_node_usage", silver_root))
             m = metrics.run_metrics(runs, io, cost, util)
-            keys = ["workspace_id", "run_id"]
-            with_metrics = runs.select(*[c for c in runs.columns if c not in m.columns or c in keys]) \
-                .join(m, keys, "left")
+            with_metrics = metrics.onto_runs(runs, m)
             report.append({"stage": "METRICS", "target": "run_metrics", "status": "SUCCESS",
                            "rows": write("silver_workflow_runs", silver_root, with_metrics,
                                          ["start_date"], reads_target=True)})

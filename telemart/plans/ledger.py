@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemart.operators import cursors
 from telemart.plans.common import PERIOD_END
+from telemart.plans.jobs import LedgerStore
 from telemart.session import new_run_dir
 from telemart.sources.tables import Raw, read_table
 
@@ -30,10 +31,13 @@ def cursor_health_summary(spark: SparkSession, root: str, as_of=PERIOD_END) -> D
     return cursors.cursor_health_summary(Raw(spark, root).load_ledger, as_of)
 
 
-def prune_cursors(spark: SparkSession, root: str, as_of=PERIOD_END, days: int = 30) -> DataFrame:
-    """The ledger as pruning leaves it."""
-    return cursors.prune_cursors(Raw(spark, root).load_ledger, as_of, days).select(
-        *cursors.LEDGER_VIEW)
+def prune_cursors(spark: SparkSession, root: str, as_of=PERIOD_END, days: int = 30,
+                  out_root: str | None = None) -> DataFrame:
+    """Prunes the stored ledger (a copy of the raw one at first) and returns what is left."""
+    store = LedgerStore(spark, f"{out_root or new_run_dir(spark, 'pruned')}/ledger").initialize_from(
+        Raw(spark, root).load_ledger)
+    store.replace(cursors.prune_cursors(store.read(), as_of, days))
+    return store.read().select(*cursors.LEDGER_VIEW)
 
 
 def load_statistics(spark: SparkSession, root: str) -> DataFrame:

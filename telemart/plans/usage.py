@@ -9,15 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.operators import enrich, gold, reports, silver, tagging
+from telemart.operators import enrich, gold, quality, reports, silver, tagging
 from telemart.operators.silver import SILVER_USAGE_COLUMNS
 from telemart.plans import common
+from telemart.session import new_run_dir
+from telemart.sources import sinks
 from telemart.sources.tables import Raw
 
 
-def silver_billing_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned usage: one row per record id, the latest delivery winning."""
-    return common.silver_usage(Raw(spark, root)).select(*SILVER_USAGE_COLUMNS)
+def silver_billing_usage(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Cleaned usage: one row per record id, the latest delivery winning. Upserts into the stored
+    table by record id and returns the table."""
+    usage = common.silver_usage(Raw(spark, root)).select(*SILVER_USAGE_COLUMNS)
+    path = f"{out_root or new_run_dir(spark, 'silver')}/billing_usage"
+    if sinks.table_exists(spark, path):
+        changing = [c for c in usage.columns if c not in ("record_id", "usage_date")]
+        silver.upsert_table(spark, path, usage, ["record_id"], changing, "usage_date")
+    else:
+        sinks.overwrite(usage, path, ["usage_date"], reads_target=False)
+    return sinks.read_known(spark, path, usage.schema).select(*usage.columns)
 
 
 def silver_list_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -71,11 +81,13 @@ def bridge_workflow_compute(spark: SparkSession, root: str) -> DataFrame:
     return enrich.bridge_workflow_compute(common.silver_usage(Raw(spark, root)))
 
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw usage rows failing validation, with their reasons."""
-    from telemart.operators import quality
-    bad, _clean = quality.quarantine_usage(Raw(spark, root).billing_usage)
-    return bad
+def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Splits raw usage into a quarantine table (rows failing validation, with their reasons) and a
+    table of clean rows; returns the quarantine."""
+    bad, clean = quality.quarantine_usage(Raw(spark, root).billing_usage)
+    folder = out_root or new_run_dir(spark, "validated")
+    sinks.store(clean, f"{folder}/billing_usage")
+    return sinks.store(bad, f"{folder}/billing_usage_quarantine")
 
 
 def idle_cluster_cost(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from telemart.operators import enrich, gold, graph, history, metrics, reports, staging
 from telemart.plans import common
+from telemart.session import new_run_dir
+from telemart.sources import sinks
 from telemart.sources.tables import Raw
 
 
@@ -16,9 +18,11 @@ def stage_workflows(spark: SparkSession, root: str) -> DataFrame:
     return common.staged_workflows(Raw(spark, root))
 
 
-def workflow_history_build(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of jobs and declarative flows."""
-    return common.workflow_history(Raw(spark, root))
+def workflow_history_build(spark: SparkSession, root: str, out_root: str | None = None
+                           ) -> DataFrame:
+    """Builds and stores the type-2 history of jobs and declarative flows."""
+    folder = out_root or new_run_dir(spark, "silver")
+    return sinks.store(common.workflow_history(Raw(spark, root)), f"{folder}/workflow_history")
 
 
 def dim_workflow(spark: SparkSession, root: str) -> DataFrame:
@@ -26,9 +30,11 @@ def dim_workflow(spark: SparkSession, root: str) -> DataFrame:
     return common.dim_workflow(Raw(spark, root))
 
 
-def silver_workflow_runs(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned row per job run."""
-    return common.silver_runs(Raw(spark, root))
+def silver_workflow_runs(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """One cleaned row per job run, stored by start date; a rerun replaces the table."""
+    runs = common.silver_runs(Raw(spark, root))
+    return sinks.store(runs, f"{out_root or new_run_dir(spark, 'silver')}/workflow_runs",
+                       ["start_date"]).select(*runs.columns)
 
 
 def silver_task_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -64,15 +70,19 @@ def run_io_totals(spark: SparkSession, root: str) -> DataFrame:
     return enrich.run_io_totals(common.silver_queries(Raw(spark, root)))
 
 
-def run_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per run throughput, efficiency, cost ratios, reliability and SLA."""
+def run_metrics(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Per run throughput, efficiency, cost ratios, reliability and SLA, stored as columns of the
+    silver runs."""
     raw = Raw(spark, root)
     runs = common.silver_runs(raw)
     usage = common.silver_usage(raw)
     priced = enrich.price_usage(usage, common.silver_prices(raw))
-    return metrics.run_metrics(runs, enrich.run_io_totals(common.silver_queries(raw)),
-                               enrich.run_cost(runs, priced),
-                               enrich.run_utilization(runs, usage, common.silver_nodes(raw)))
+    found = metrics.run_metrics(runs, enrich.run_io_totals(common.silver_queries(raw)),
+                                enrich.run_cost(runs, priced),
+                                enrich.run_utilization(runs, usage, common.silver_nodes(raw)))
+    return sinks.store(metrics.onto_runs(runs, found),
+                       f"{out_root or new_run_dir(spark, 'silver')}/workflow_runs",
+                       ["start_date"]).select(*found.columns)
 
 
 def run_error_classification(spark: SparkSession, root: str) -> DataFrame:

@@ -96,6 +96,12 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` with the frame's rows and return it as stored."""
+    overwrite(df, path, partition_by, reads_target=False)
+    return read_known(df.sparkSession, path, df.schema)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in the frame (a rerun overwrites, never duplicates)."""
     spark = df.sparkSession
