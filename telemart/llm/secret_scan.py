@@ -4,7 +4,8 @@ Besides three fixed patterns, long strings over one character class (hexadecimal
 as candidates. A window slides over each candidate; the counts of the characters in it change by
 one that enters and one that leaves, and the Shannon entropy follows from those counts. Candidates
 whose entropy reaches their class's threshold somewhere are secrets unless the allow-list names
-them. All of it is column expressions.
+them. A placeholder word excuses only itself, not what stands beside it in the same candidate. All of
+it is column expressions.
 """
 
 from __future__ import annotations
@@ -42,15 +43,18 @@ CLASSES = (
     CharacterClass("base64_entropy", "[A-Za-z0-9+/_-]{24,}={0,2}",
                    _UPPER + _LOWER + _DIGITS + "+/_-=", 24, 3.9),
 )
-#: Candidates that match one of these are no secrets: numbers, plain words and paths of them,
-#: UUIDs, integrity digests, counting sequences and placeholders.
+#: Strings that match one of these as a whole are no secrets: numbers, plain words and paths of
+#: them, UUIDs and integrity digests.
 ALLOWED = (
     r"^[0-9]+$",
     r"^[+/_-]*([A-Z]?[a-z]+|[A-Z]+)([+/_-]+([A-Z]?[a-z]+|[A-Z]+))*[+/_-]*$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^sha(256|384|512)-",
-    r"(?i)0123456789|abcdefgh|example|placeholder|change_?me|x{8}",
+    r"^sha(256-([A-Za-z0-9+/_-]{43}=?|[0-9a-f]{64})|384-([A-Za-z0-9+/_-]{64}|[0-9a-f]{96})"
+    r"|512-([A-Za-z0-9+/_-]{86}={0,2}|[0-9a-f]{128}))$",
 )
+#: Counting sequences and placeholders. The letters and digits around one belong to it; what other
+#: characters set apart is judged by itself.
+PLACEHOLDER = "0123456789|abcdefgh|example|placeholder|change_?me|x{8}"
 MASK = "[SECRET]"
 #: Growing arrays are copied in blocks of this size, so that many matches stay cheap.
 BLOCK = 256
@@ -146,13 +150,22 @@ def with_secrets(docs: DataFrame, text_col: str, to: str,
         return ~covered & ~s["found"].rlike(known)
 
     strong = [
-        F.filter(F.filter(_matches(text, c.kind, i, c.pattern), unknown), _at_least(c))
+        F.filter(F.filter(_matches(text, c.kind, i, c.pattern), unknown), _at_least(c, known))
         for i, c in enumerate(classes, len(PATTERNS))]
     return docs.withColumn(to, F.array_sort(F.concat(F.col(to), *strong)))
 
 
-def _at_least(cls: CharacterClass):
-    return lambda s: peak_entropy(s["found"], cls) >= cls.bits
+def _at_least(cls: CharacterClass, known: str):
+    """Whether a part of the candidate beside its placeholders is neither known nor of low entropy."""
+    word = rf"(?i)(?<![a-z0-9])[a-z0-9]*(?:{PLACEHOLDER})[a-z0-9]*"
+
+    def strong(s: Column) -> Column:
+        parts = F.when(s["found"].rlike(f"(?i){PLACEHOLDER}"), F.filter(
+            F.split(s["found"], word), lambda part: ~part.rlike(known))).otherwise(
+            F.array(s["found"]))
+        return F.exists(parts, lambda part: peak_entropy(part, cls) >= cls.bits)
+
+    return strong
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
