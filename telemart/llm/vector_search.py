@@ -72,8 +72,8 @@ def _components(vectors: Column) -> Column:
 
 
 def _usable(vector: Column) -> Column:
-    """No null, no infinite and no undefined component."""
-    return vector.isNotNull() & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (
+    """At least one component, and no null, infinite or undefined one."""
+    return vector.isNotNull() & (F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (
         F.abs(x.cast("double")) == float("inf")))
 
 
@@ -110,8 +110,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k best other rows for every
     row that ``is_query`` (a condition on the id column) selects.
 
-    Ties go to the smaller id. Rows with a null id, or with a vector that is null or has a null or
-    non-finite component, take no part; vectors meet only vectors of their own length. A repeated
+    Ties go to the smaller id. Rows with a null id, or with a vector that is null, empty or has a
+    null or non-finite component, take no part; vectors meet only vectors of their own length. A repeated
     id is another row and may be found. Components and scores must fit 64-bit integers. Every block
     of queries meets every block of vectors in a task of its own; only k rows leave each meeting.
     """

@@ -14,7 +14,7 @@ def test_top_inner_products_equal_brute_force(spark):
     vectors = rng.integers(-3, 4, (300, 6)) / 8  # coarse, so that scores tie
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(400, None), (401, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (402, [float("nan")] * 6),
-           (403, [float("inf")] * 6), (404, [9.0]), (None, [1.0] * 6)]
+           (403, [float("inf")] * 6), (404, [9.0]), (None, [1.0] * 6), (410, []), (411, [])]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = {}
     for r in vector_search.top_inner_products(frame, F.col("vec_id") % 10 == 0, k=4).collect():
