@@ -3,7 +3,8 @@
 Long texts are cut into overlapping chunks that are split into pre-tokens in parallel. A chunk's
 split starts at an arbitrary character, so its first pre-tokens may be wrong; but once it has a
 boundary where the previous chunk has one, both agree from there on. The chunks are cut at these
-places, and the pieces are encoded like separate texts: BPE never merges across pre-tokens.
+places, and the pieces are encoded like separate texts: BPE never merges across pre-tokens. No cut
+lies between white space and a word: white space splits differently at the end of a text.
 """
 
 from __future__ import annotations
@@ -81,7 +82,8 @@ def boundaries(text: str) -> list[int]:
 
 
 def _overlap_boundaries(chunk: Column, chunk_chars: int, overlap_chars: int) -> Column:
-    """Sure pre-token starts in a chunk's first and last ``overlap_chars`` characters."""
+    """Sure pre-token starts in a chunk's first and last ``overlap_chars`` characters; of the last
+    ones, those where the text before can end."""
 
     @F.pandas_udf("head array<int>, tail array<int>")
     def split(chunks: pd.Series) -> pd.DataFrame:
@@ -89,7 +91,8 @@ def _overlap_boundaries(chunk: Column, chunk_chars: int, overlap_chars: int) ->
         for text in chunks:
             sure = [p for p in boundaries(text) if p <= len(text) - UNSURE_CHARS]
             found.append(([p for p in sure if p < overlap_chars],
-                          [p - chunk_chars for p in sure if p >= chunk_chars]))
+                          [p - chunk_chars for p in sure if p >= chunk_chars
+                           and not regex.match(r"\s\S", text[p - 1:p + 1])]))
         return pd.DataFrame(found, columns=["head", "tail"])
 
     return split(chunk)
