@@ -94,6 +94,14 @@ def silver_workflow_runs(job_runs: DataFrame) -> DataFrame:
         "start_date")
 
 
+def silver_flow_updates(updates: DataFrame) -> DataFrame:
+    """One row per (workspace, flow update): the row sent last. Rows sent while the update was still
+    going have no end and no result."""
+    order = ["end_time", "result_state", "start_time", "pipeline_id", "trigger_type", "update_type",
+             "performance_target"]
+    return _latest(updates, ["workspace_id", "update_id"], [F.col(c) for c in order], order)
+
+
 def silver_task_runs(task_runs: DataFrame) -> DataFrame:
     """One row per (workspace, task run) from its hourly periods."""
     runs = _collapse_periods(task_runs, ["workspace_id", "job_task_run_id"],

@@ -60,6 +60,10 @@ def silver_runs(raw: Raw) -> DataFrame:
     return silver.silver_workflow_runs(raw.job_run_timeline)
 
 
+def silver_flow_updates(raw: Raw) -> DataFrame:
+    return silver.silver_flow_updates(raw.pipeline_updates)
+
+
 def silver_tasks(raw: Raw) -> DataFrame:
     return silver.silver_task_runs(raw.job_task_run_timeline)
 

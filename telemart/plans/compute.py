@@ -30,8 +30,9 @@ def dim_compute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_node_type(spark: SparkSession, root: str) -> DataFrame:
-    """Node types in use, keyed by surrogate key."""
-    return gold.dim_node_type(Raw(spark, root).clusters)
+    """Node types in use, keyed by surrogate key, with their hardware where the catalogue has it."""
+    raw = Raw(spark, root)
+    return gold.dim_node_type(raw.clusters, raw.node_types)
 
 
 def extract_standard_tags(spark: SparkSession, root: str) -> DataFrame:

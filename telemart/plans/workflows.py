@@ -43,8 +43,9 @@ def silver_task_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Job runs in the shared run shape (flow update runs join when that feed is present)."""
-    return staging.stage_runs(common.silver_runs(Raw(spark, root)))
+    """Job runs and, when that feed is present, flow update runs in one run shape."""
+    raw = Raw(spark, root)
+    return staging.stage_runs(common.silver_runs(raw), common.silver_flow_updates(raw))
 
 
 def fct_workflow_runs(spark: SparkSession, root: str) -> DataFrame:

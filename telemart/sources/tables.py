@@ -29,6 +29,15 @@ RAW_TABLES = (
 )
 
 
+#: Columns that are read of the optional feeds.
+OPTIONAL_TABLES = {
+    "node_types": "node_type string, core_count double, memory_mb bigint, gpu_count bigint",
+    "pipeline_updates": "workspace_id string, pipeline_id string, update_id string, "
+                        "start_time timestamp, end_time timestamp, result_state string, "
+                        "trigger_type string, update_type string, performance_target string",
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -37,7 +46,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_optional(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def read_optional(spark: SparkSession, root: str, name: str, schema: T.StructType | str
+                  ) -> DataFrame:
     """An optional feed: a missing dataset reads as an empty frame of the given schema."""
     try:
         return spark.read.parquet(table_path(root, name))
@@ -58,6 +68,9 @@ class Raw:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def optional(self, name: str) -> DataFrame:
+        return read_optional(self.spark, self.root, name, OPTIONAL_TABLES[name])
+
     @cached_property
     def billing_usage(self) -> DataFrame:
         return self.table("billing_usage")
@@ -105,3 +118,11 @@ class Raw:
     @cached_property
     def load_ledger(self) -> DataFrame:
         return self.table("load_ledger")
+
+    @cached_property
+    def node_types(self) -> DataFrame:
+        return self.optional("node_types")
+
+    @cached_property
+    def pipeline_updates(self) -> DataFrame:
+        return self.optional("pipeline_updates")

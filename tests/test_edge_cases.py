@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from telemart.functions.keys import fingerprint, surrogate_key
 from telemart.functions.tags import completeness_score, extract_tag, key_variants
 from telemart.operators import cursors, enrich, graph, history, metrics, quality, silver, tagging
+from telemart.plans import compute, workflows
 
 T0 = dt.datetime(2026, 11, 1, 0, 0, 0)
 
@@ -270,3 +271,20 @@ def test_quarantine_splits_every_row_once(spark):
     assert reasons == {"r1": ["SKU_FORMAT"],
                        "r2": ["NEGATIVE_QUANTITY", "TIME_ORDER", "LATE_INGEST"]}
     assert [r["record_id"] for r in clean.collect()] == ["r3"]
+
+
+def test_optional_feeds_complete_node_types_and_runs(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    known = spark.read.parquet(f"{root}/node_types.parquet").select("node_type").distinct()
+    types = compute.dim_node_type(spark, root)
+    described = types.where("core_count > 0 AND memory_mb > 0")
+    assert described.count() == types.join(known, "node_type").count() > 0
+    updates = spark.read.parquet(f"{root}/pipeline_updates.parquet")
+    ended = updates.where("end_time IS NOT NULL").select("update_id").distinct().count()
+    flows = workflows.stage_runs(spark, root).where("workflow_type = 'PIPELINE'")
+    assert flows.count() == updates.select("workspace_id", "update_id").distinct().count()
+    assert flows.where("end_time IS NOT NULL").count() == ended > 0
+    for table in ("clusters", "job_run_timeline"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{root}/{table}.parquet")
+    assert compute.dim_node_type(spark, str(tmp_path)).count() == types.count()
+    assert workflows.stage_runs(spark, str(tmp_path)).where("workflow_type = 'PIPELINE'").count() == 0
