@@ -17,9 +17,12 @@ from telemart.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model accepts. It learns from the labelled ones among them."""
+    """Documents that the quality model accepts. It learns from the labelled ones among them; without
+    any, all documents stay."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out(4))
     model = quality_model.fit_quality_model(docs, labels)
+    if not model.informed:
+        return docs
     return docs.where(quality_model.quality_score(F.col("text"), model) >= GOOD_QUALITY)
 
 

@@ -68,6 +68,8 @@ class QualityModel:
     filters: np.ndarray
     hidden: np.ndarray
     output: np.ndarray
+    #: Whether there was any label to learn from.
+    informed: bool = True
 
     @classmethod
     def initial(cls) -> QualityModel:
@@ -99,9 +101,13 @@ class QualityModel:
 def train(chunks: np.ndarray, labels: np.ndarray, good_share: float) -> QualityModel:
     """Fits the network to ``(n, SAMPLE_CHUNKS, 2 * HALF)`` bytes and 0/1 labels by Adam.
     ``good_share`` is the share of label 1 among all labelled rows, which the sample need not have.
-    Without rows of both labels every text scores one half."""
+    If all labels are equal, every text scores that label; without labels, one half."""
     model = QualityModel.initial()
-    if len(set(labels.tolist())) < 2:
+    model.informed = len(labels) > 0
+    if not model.informed:
+        return model
+    if len(set(labels.tolist())) == 1:
+        model.output[-1] = np.inf if labels[0] else -np.inf
         return model
     weights = [model.filters, model.hidden, model.output]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
