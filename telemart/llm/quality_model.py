@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,6 @@ CODE, WIDTH, STRIDE = 8, 6, 2
 FILTERS, HIDDEN = 32, 24
 #: Labelled rows that training reads at most, half of them of each label.
 SAMPLE_ROWS = 3000
-#: Chunks of a sampled text that training sees, spread evenly over the whole text.
-SAMPLE_CHUNKS = 8
 EPOCHS, BATCH, STEP, SEED = 6, 50, 0.01, 7
 #: Halves computed at once; bounds memory for very long texts.
 BLOCK_HALVES = 2048
@@ -98,8 +95,8 @@ class QualityModel:
         return 1 / (1 + np.exp(-(strongest @ self.output[:-1] + self.output[-1])))
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, good_share: float) -> QualityModel:
-    """Fits the network to ``(n, SAMPLE_CHUNKS, 2 * HALF)`` bytes and 0/1 labels by Adam.
+def train(texts: list[np.ndarray], labels: np.ndarray, good_share: float) -> QualityModel:
+    """Fits the network to whole texts (see :func:`to_halves`) and 0/1 labels by Adam.
     ``good_share`` is the share of label 1 among all labelled rows, which the sample need not have.
     If all labels are equal, every text scores that label; without labels, one half."""
     model = QualityModel.initial()
@@ -115,7 +112,7 @@ def train(chunks: np.ndarray, labels: np.ndarray, good_share: float) -> QualityM
     for _ in range(EPOCHS):
         for own in np.array_split(rng.permutation(len(labels)), -(-len(labels) // BATCH)):
             t += 1
-            gradients = _gradients(model, chunks[own], labels[own])
+            gradients = _gradients(model, [texts[i] for i in own], labels[own])
             for w, g, (m, v) in zip(weights, gradients, moments, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
@@ -125,56 +122,45 @@ def train(chunks: np.ndarray, labels: np.ndarray, good_share: float) -> QualityM
     return model
 
 
-def _gradients(model: QualityModel, chunks: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    docs, each = chunks.shape[:2]
-    inputs = _windows(chunks.reshape(docs * each * 2, HALF))
-    raw = inputs @ model.filters
-    means = np.maximum(raw, 0).mean(1).reshape(docs * each, 2, FILTERS).mean(1)
-    means = np.column_stack([means, np.ones(len(means), np.float32)])
-    active = np.maximum(means @ model.hidden, 0).reshape(docs, each, HIDDEN)
-    best = active.argmax(1)
-    strongest = np.take_along_axis(active, best[:, None], 1)[:, 0]
+def _gradients(model: QualityModel, texts: list[np.ndarray], labels: np.ndarray
+               ) -> list[np.ndarray]:
+    """All chunks compete for each hidden unit; only the strongest ones have a gradient."""
+    halves, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+    means = model.responses(halves)
+    means = np.column_stack([(means[:-1] + means[1:]) / 2, np.ones(len(means) - 1, np.float32)])
+    active = np.maximum(means @ model.hidden, 0)
+    best = np.stack([end - len(t) + active[end - len(t):end - 1].argmax(0)
+                     for t, end in zip(texts, ends, strict=True)])
+    strongest = np.take_along_axis(active, best, 0)
     score = 1 / (1 + np.exp(-(strongest @ model.output[:-1] + model.output[-1])))
 
-    off = ((score - labels) / docs).astype(np.float32)
-    to_active = np.zeros_like(active)
-    np.put_along_axis(to_active, best[:, None],
-                      (off[:, None] * model.output[:-1] * (strongest > 0))[:, None], 1)
-    to_active = to_active.reshape(-1, HIDDEN)
+    off = ((score - labels) / len(texts)).astype(np.float32)
+    used, at = np.unique(best, return_inverse=True)
+    to_active = np.zeros((len(used), HIDDEN), np.float32)
+    to_active[at.reshape(best.shape), np.arange(HIDDEN)] = (
+        off[:, None] * model.output[:-1] * (strongest > 0))
+    inputs = _windows(halves[np.stack([used, used + 1], 1).ravel()])
     to_means = (to_active @ model.hidden[:-1].T).repeat(2, 0) / (2 * inputs.shape[1])
-    to_raw = (raw > 0) * to_means[:, None]
+    to_raw = (inputs @ model.filters > 0) * to_means[:, None]
     return [inputs.reshape(-1, WIDTH * CODE).T @ to_raw.reshape(-1, FILTERS),
-            means.T @ to_active, np.append(off @ strongest, off.sum())]
-
-
-def _sample_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text in batch.column("text").to_pylist():
-            halves = to_halves(text)
-            at = np.linspace(0, len(halves) - 2, SAMPLE_CHUNKS).astype(int)
-            rows.append(np.stack([halves[at], halves[at + 1]], 1).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())],
-                                         ["label", "chunks"])
+            means[used].T @ to_active, np.append(off @ strongest, off.sum())]
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
                       id_col: str = "doc_id", text_col: str = "text",
                       label_col: str = "quality") -> QualityModel:
     """Learns from at most ``sample_rows`` labelled texts, chosen by a hash of their ids, as many
-    of each label where there are enough. The driver gets two kilobytes of each."""
+    of each label where there are enough. The driver gets these texts whole."""
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
     order = F.xxhash64("doc_id")
     picks = [known.where(F.col("label") == y).orderBy(order, "doc_id").limit(sample_rows // 2)
              for y in (0, 1)]
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     rows = (texts.join(F.broadcast(picks[0].union(picks[1])), "doc_id").select("label", "text")
-            .mapInArrow(_sample_chunks, "label int, chunks binary").toArrow().to_pandas())
-    rows = rows.sort_values(["label", "chunks"])  # tasks end in any order
-    chunks = np.frombuffer(b"".join(rows["chunks"]), np.uint8)
+            .toArrow().to_pandas())
+    rows = rows.sort_values(["label", "text"])  # tasks end in any order
     good_share = known.where("label in (0, 1)").agg(F.avg("label")).first()[0]
-    return train(chunks.reshape(len(rows), SAMPLE_CHUNKS, 2 * HALF), rows["label"].to_numpy(int),
-                 good_share)
+    return train([to_halves(t) for t in rows["text"]], rows["label"].to_numpy(int), good_share)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
