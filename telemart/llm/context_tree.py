@@ -5,10 +5,11 @@ bytes, the corpus gives two counts and thus a Krichevsky-Trofimov estimate. Cont
 mixes the estimates of all depths; how much each depth weighs follows from how well it and the
 deeper ones code the corpus.
 
-Counting covers every text of the corpus and is a shuffle whose size follows the corpus. Contexts
-that take less than ``LEAST_SHARE`` of all bytes are then counted together with their siblings, so
-each depth and decision has at most ``1 / LEAST_SHARE`` nodes, however large the corpus is, and the
-finished tree can be sent to every task.
+The tree keeps every context of the corpus and is never in one place. Texts are taken in blocks; each
+block gives its distinct grams (a byte and its context), dealt out by the nearest ``SPLIT + 1`` bytes
+of context, so that a task has whole branches. Only the contexts of up to ``SPLIT`` bytes, of which
+there are few in any corpus, go to every task. The probabilities then return to the blocks that asked
+for them. A context that the corpus lacks is coded like the longest part of it that the corpus has.
 """
 
 from __future__ import annotations
@@ -17,19 +18,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemart.llm.rows import ROW, lower_ascii, numbered, stored, whole_text
+from telemart.llm.rows import ROW, lower_ascii, numbered, stored, tabled, whole_text
 
 DEPTH = 5
-LEAST_SHARE = 2.0 ** -18
+#: Contexts up to this length are known to all tasks.
+SPLIT = 2
 #: Stands for the end of a text; never part of UTF-8.
 END = 255
-#: Bytes handled at once, and grams whose probability a process remembers.
+#: Bytes handled at once.
 BLOCK = 1 << 21
+#: Bytes of text in a block, and for each task that holds branches, on average.
+TEXT_BLOCK = 1 << 24
+COUNTS = "part int, block long, grams binary, n binary"
 #: Words above this share of all words are looked up in every task, the others by a join.
 FREQUENT_SHARE = 2.0 ** -15
 
@@ -54,23 +58,41 @@ def _grams(texts: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(owners), np.concatenate(grams)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts -> distinct grams of the partition with their counts, in parts."""
-    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
-
-    for batch in batches:
-        for _, grams in _grams(batch.column(0).to_pylist()):
-            new, n = np.unique(grams, return_counts=True)
-            both, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, n])).astype(np.int64)
-            keys = both
-            if len(keys) > BLOCK:
-                yield rows()
-                keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    yield rows()
+def _in_parts(block: int, grams: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Rows of ``COUNTS``, one for each part that has some of the block's grams."""
+    nearest = grams >> 8 & (1 << 8 * (SPLIT + 1)) - 1
+    part = (nearest * 2654435761 >> 12) % parts
+    order = np.argsort(part, kind="stable")
+    own, starts = np.unique(part[order], return_index=True)
+    split = [[x.tobytes() for x in np.split(values[order], starts[1:])] for values in (grams, n)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(own, pa.int32()), pa.array(np.full(len(own), block), pa.int64()),
+         *(pa.array(x, pa.binary()) for x in split)], ["part", "block", "grams", "n"])
+
+
+def _count_grams(parts: int):
+    """``(block, learns, text)`` -> the distinct grams of each block, and how often the texts that
+    ``learns`` selects have them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, keys, counts = None, np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            blocks = batch.column(0).to_numpy()
+            learns = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                if blocks[start] != block:
+                    if block is not None:
+                        yield _in_parts(block, keys, counts, parts)
+                    block, keys, counts = blocks[start], keys[:0], counts[:0]
+                for owners, grams in _grams(batch.column(2).slice(start, end - start).to_pylist()):
+                    new, n = np.unique(grams << 1 | learns[start:end][owners], return_counts=True)
+                    keys, where = np.unique(np.concatenate([keys, new >> 1]), return_inverse=True)
+                    counts = np.bincount(where, np.concatenate([counts, n * (new & 1)])).astype(
+                        np.int64)
+        if block is not None:
+            yield _in_parts(block, keys, counts, parts)
+
+    return run
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -81,127 +103,185 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
         360 * y ** 3) + 1 / (1260 * y ** 5) - shift
 
 
+#: Logarithms of the gamma function at n + 1/2 and at n + 1 for small n.
+_GAMMAS = {shift: _log_gamma(np.arange(1 << 12) + shift) for shift in (0.5, 1.0)}
+
+
+def _log_gamma_from(n: np.ndarray, shift: float) -> np.ndarray:
+    known = _GAMMAS[shift]
+    out, large = known[np.minimum(n, len(known) - 1)], n >= len(known)
+    out[large] = _log_gamma(n[large] + shift)
+    return out
+
+
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of a bit sequence."""
-    return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
-            - np.log(np.pi))
+    return (_log_gamma_from(zeros, 0.5) + _log_gamma_from(ones, 0.5)
+            - _log_gamma_from(zeros + ones, 1.0) - np.log(np.pi))
+
+
+class Nodes:
+    """Nodes of one depth. A key has the decision in its highest bits and then the context, the
+    nearest byte first, so dropping the last byte gives the parent. Keys are sorted."""
+
+    def __init__(self, key: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
+                 deeper: np.ndarray | None = None):
+        """``deeper`` is the log probability under the children together; leaves have none."""
+        self.key, self.zeros, self.ones = key, zeros, ones
+        own = log_estimate(zeros, ones)
+        self.weighted = own if deeper is None else np.logaddexp(own, deeper) - np.log(2)
+        self.share = 1.0 if deeper is None else np.exp(own - np.log(2) - self.weighted)
+
+    def sums(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each node's parent, as a position, and what :class:`Nodes` takes for the parents."""
+        key = self.key >> 8
+        new = np.append(True, key[1:] != key[:-1])[:len(key)]
+        at = np.flatnonzero(new)
+        return np.cumsum(new) - 1, [key[at], *(np.add.reduceat(x, at) for x in (
+            self.zeros, self.ones, self.weighted))]
+
+    def mix(self, mixed: np.ndarray, left: np.ndarray, final: np.ndarray) -> list[np.ndarray]:
+        """From the parents' values to the nodes' own: the probability of a one as far as it is
+        mixed, the weight left for deeper nodes, and the probability if there are none."""
+        seen = self.zeros + self.ones
+        one = (self.ones + 0.5) / (seen + 1)
+        return [mixed + left * self.share * one, left * (1 - self.share),
+                np.where(seen > 0, mixed + left * one, final)]
+
+
+def _climb(nodes: Nodes, steps: int) -> tuple[list[Nodes], list[np.ndarray], list[np.ndarray]]:
+    """The nodes and their ancestors of the next depths, the parents' positions of each, and the sums
+    for the depth above."""
+    found, places = [nodes], []
+    for step in range(steps + 1):
+        place, sums = found[-1].sums()
+        places.append(place)
+        if step < steps:
+            found.append(Nodes(*sums))
+    return found, places, sums
+
+
+def _branches(grams: np.ndarray, n: np.ndarray):
+    """For each of a byte's decisions: the bit, the grams' leaves and what :func:`_climb` gives."""
+    context = sum((grams >> 8 * (i + 1) & 255) << 8 * (DEPTH - 1 - i) for i in range(DEPTH))
+    for level in range(8):
+        bit = grams >> (7 - level) & 1
+        decision = 1 << level | (grams & 255) >> (8 - level)
+        key, leaf = np.unique(decision << 8 * DEPTH | context, return_inverse=True)
+        ones = np.bincount(leaf, n * bit).astype(np.int64)
+        zeros = np.bincount(leaf, n).astype(np.int64) - ones
+        yield bit, leaf, _climb(Nodes(key, zeros, ones), DEPTH - SPLIT - 1)
+
+
+def _part(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams of a part, their counts, and where each block's grams are among them."""
+    grams, n = (np.frombuffer(b"".join(rows[c].to_pylist()), np.int64) for c in ("grams", "n"))
+    distinct, where = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(where, n).astype(np.int64), where
+
+
+def _sum_branches(rows: pa.Table) -> pa.Table:
+    grams, n, _ = _part(rows)
+    sums = zip(*(climbed[2] for _, _, climbed in _branches(grams, n)), strict=True)
+    return pa.table([np.concatenate(x) for x in sums], ["key", "zeros", "ones", "deeper"])
+
+
+def _score_grams(trunk):
+    """``trunk`` has the keys of depth ``SPLIT`` and their values from :meth:`Nodes.mix`."""
+    def run(rows: pa.Table) -> pa.Table:
+        key, *values = trunk.value
+        grams, n, where = _part(rows)
+        logs = np.zeros(len(grams))
+        for bit, leaf, (nodes, places, sums) in _branches(grams, n):
+            at = np.searchsorted(key, sums[0])
+            state = [x[at] for x in values]
+            for own, place in zip(reversed(nodes), reversed(places), strict=True):
+                state = own.mix(*(x[place] for x in state))
+            one = state[2][leaf]
+            logs += np.log10(np.where(bit, one, 1 - one))
+        ends = np.cumsum([len(x) // 8 for x in rows["grams"].to_pylist()])
+        split = pa.array([x.tobytes() for x in np.split(logs[where], ends[:-1])], pa.binary())
+        return pa.table([rows["block"], rows["grams"], split], ["block", "grams", "logs"])
+
+    return run
+
+
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """Rows of ``COUNTS`` -> ``block``, ``grams`` and ``logs``, log10 of each gram's last byte given
+    the bytes before it."""
+    sums = counts.groupBy("part").applyInArrow(
+        _sum_branches, "key long, zeros long, ones long, deeper double").groupBy("key").agg(
+        *[F.sum(c).alias(c) for c in ("zeros", "ones", "deeper")]).toArrow().sort_by("key")
+    nodes, places, _ = _climb(Nodes(*(sums[c].to_numpy() for c in sums.column_names)), SPLIT)
+    state = [np.full(len(nodes[-1].key), x) for x in (0.0, 1.0, 0.5)]
+    for own, place in zip(reversed(nodes), [slice(None), *reversed(places[:-1])], strict=True):
+        state = own.mix(*(x[place] for x in state))
+    trunk = counts.sparkSession.sparkContext.broadcast((nodes[0].key, *state))
+    return counts.groupBy("part").applyInArrow(
+        _score_grams(trunk), "block long, grams binary, logs binary")
 
 
 @dataclass
 class ContextTree:
-    """For each depth, sorted nodes (context and decision) and the mixed probability of a one when
-    the node is the deepest one on the path that the tree has."""
-
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    known: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.int64), np.empty(0))
-
-    @classmethod
-    def build(cls, depth: np.ndarray, node: np.ndarray, zeros: np.ndarray,
-              ones: np.ndarray) -> ContextTree:
-        """From the counts of all nodes. Wherever a node is present, so are its shorter contexts."""
-        order = np.lexsort((node, depth))
-        cuts = np.searchsorted(depth[order], np.arange(1, DEPTH + 1))
-        nodes = np.split(node[order], cuts)
-        counts = [np.stack(x, 1).astype(float) for x in zip(
-            np.split(zeros[order], cuts), np.split(ones[order], cuts), strict=True)]
-        parents = [None] + [np.searchsorted(nodes[d - 1], nodes[d] & ((1 << 8 * d) - 1))
-                            for d in range(1, DEPTH + 1)]
-        # What the children of a node do not cover forms one more child.
-        rest, weighted, own_share = list(counts), [None] * (DEPTH + 1), [None] * (DEPTH + 1)
-        for d in range(DEPTH, -1, -1):
-            own, deeper = log_estimate(*counts[d].T), 0.0
-            if d < DEPTH:
-                up, n = parents[d + 1], len(nodes[d])
-                covered = [np.bincount(up, c, n) for c in counts[d + 1].T]
-                rest[d] = counts[d] - np.stack(covered, 1)
-                deeper = np.bincount(up, weighted[d + 1], n) + log_estimate(*rest[d].T)
-            else:
-                deeper = own
-            weighted[d] = np.logaddexp(own, deeper) - np.log(2)
-            own_share[d] = np.exp(own - np.log(2) - weighted[d])
-        mixed, final = np.zeros(len(nodes[0])), []
-        left = np.ones(len(nodes[0]))
-        for d in range(DEPTH + 1):
-            if d:
-                mixed, left = mixed[parents[d]], left[parents[d]]
-            one = (counts[d][:, 1] + 0.5) / (counts[d].sum(1) + 1)
-            mixed, left = mixed + left * own_share[d] * one, left * (1 - own_share[d])
-            final.append(mixed + left * (rest[d][:, 1] + 0.5) / (rest[d].sum(1) + 1))
-        return cls(nodes, final)
+    """The grams of a corpus by block, as rows of ``COUNTS``, in so many parts."""
+
+    counts: DataFrame
+    parts: int
 
     def log10_probability(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of each gram's last byte given the bytes before it."""
-        total, byte, context = np.zeros(len(grams)), grams & 255, grams >> 8
-        for level in range(8):
-            decision = (1 << level) | (byte >> (8 - level))
-            one, on_path = np.full(len(grams), 0.5), np.arange(len(grams))
-            for d, (nodes, ones) in enumerate(zip(self.nodes, self.ones, strict=True)):
-                if not len(nodes):
-                    break
-                wanted = ((context[on_path] & ((1 << 8 * d) - 1)) << 8) | decision[on_path]
-                at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-                found = nodes[at] == wanted
-                on_path = on_path[found]
-                one[on_path] = ones[at[found]]
-            total += np.log10(np.where((byte >> (7 - level)) & 1, one, 1 - one))
-        return total
-
-    def _remembered(self, grams: np.ndarray) -> np.ndarray:
-        """``log10_probability`` of sorted distinct grams, computed once for those met before."""
-        keys, values = self.known
-        at = np.searchsorted(keys, grams)
-        new = np.append(keys, -1)[at] != grams
-        if new.any():
-            if len(keys) > BLOCK:
-                keys, values, at, new = keys[:0], values[:0], at * 0, np.ones(len(grams), bool)
-            values = np.insert(values, at[new], self.log10_probability(grams[new]))
-            keys = np.insert(keys, at[new], grams[new])
-            self.known = keys, values
-        return values[np.searchsorted(keys, grams)]
-
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """log10 of each whole text's probability, its end included."""
-        out = np.zeros(len(texts))
-        for owners, grams in _grams(texts):
-            distinct, where = np.unique(grams, return_inverse=True)
-            out += np.bincount(owners, self._remembered(distinct)[where], len(texts))
-        return out
+        """log10 of each gram's last byte given the bytes before it, for a few grams."""
+        distinct, where = np.unique(grams, return_inverse=True)
+        asked = pa.Table.from_batches([_in_parts(-1, distinct, distinct * 0, self.parts)])
+        rows = self.counts.sparkSession.createDataFrame(asked, COUNTS)
+        found = gram_scores(self.counts.union(rows)).where("block = -1").toArrow()
+        keys, logs = _joined(found)
+        return logs[np.searchsorted(keys, distinct)][where]
+
+
+def _joined(scored: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted grams of a block and their scores."""
+    keys = np.frombuffer(b"".join(scored["grams"].to_pylist()), np.int64)
+    order = np.argsort(keys)
+    return keys[order], np.frombuffer(b"".join(scored["logs"].to_pylist()), np.float64)[order]
+
+
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Numbered texts with their ``block``, and the number of parts for the grams of all."""
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
+    each = max(1, TEXT_BLOCK * rows // (size or 1))
+    parts = max(12, -(-(size or 0) // TEXT_BLOCK))
+    return texts.withColumn("block", F.expr(f"{ROW} div {each}")), parts
+
+
+def _counted(texts: DataFrame, parts: int) -> ContextTree:
+    return ContextTree(tabled(texts.select("block", "learns", "text").mapInArrow(
+        _count_grams(parts), COUNTS)), parts)
 
 
 def fit_context_tree(texts: DataFrame) -> ContextTree:
     """Learns from all texts (the frame's only column, no nulls)."""
-    grams = texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n"))
-    by_depth = [grams.withColumn("depth", F.lit(DEPTH))]
-    counted = F.explode(F.array(*[F.struct(
-        F.lit(d).alias("depth"), F.col("gram").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("gram"))
-        for d in range(DEPTH)]))
-    by_depth.append(grams.select("n", counted.alias("x")).groupBy("x.gram", "x.depth").agg(
-        F.sum("n").alias("n")).select("gram", "n", "depth"))
-    decisions = F.explode(F.array(*[F.struct(
-        F.expr(f"(gram >> 8 << 8) | {1 << level} | ((gram & 255) >> {8 - level})").alias("node"),
-        F.expr(f"(gram >> {7 - level}) & 1").alias("bit")) for level in range(8)]))
-    nodes = (by_depth[0].union(by_depth[1]).select("depth", "n", decisions.alias("x"))
-             .groupBy("depth", "x.node").agg(
-                 F.sum(F.when(F.col("x.bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-                 F.sum(F.when(F.col("x.bit") == 1, F.col("n")).otherwise(0)).alias("ones")))
-    total = texts.agg(F.sum(F.octet_length(texts.columns[0]) + 1)).first()[0] or 0
-    kept = nodes.where(F.col("zeros") + F.col("ones") >= max(1.0, total * LEAST_SHARE)).toArrow()
-    return ContextTree.build(*(kept[c].to_numpy().astype(np.int64)
-                               for c in ("depth", "node", "zeros", "ones")))
-
-
-def tree_score(text: Column, tree: ContextTree, spark) -> Column:
-    """log10 probability of each whole text under the tree."""
-    shared = spark.sparkContext.broadcast(tree)
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(shared.value.scores(texts.tolist()), dtype="float64")
-
-    return score(text)
+    return _counted(*_in_blocks(numbered(texts.toDF("text").withColumn("learns", F.lit(True)))))
+
+
+def tree_scores(texts: DataFrame) -> DataFrame:
+    """``(row, doc_id, learns, text)`` -> ``row``, ``doc_id``, ``bytes`` and ``score``, log10 of each
+    whole text's probability, its end included, under the tree of the texts that ``learns`` selects.
+    """
+    texts, parts = _in_blocks(texts)
+    scored = gram_scores(_counted(texts, parts).counts)
+
+    def score(grams: pa.Table, own: pa.Table) -> pa.Table:
+        (keys, logs), out = _joined(grams), np.zeros(own.num_rows)
+        for owners, asked in _grams(own["text"].to_pylist()):
+            distinct, where = np.unique(asked, return_inverse=True)
+            found = logs[np.searchsorted(keys, distinct)]
+            out += np.bincount(owners, found[where], len(out))
+        return own.select([ROW, "doc_id", "bytes"]).append_column("score", pa.array(out))
+
+    own = texts.select("block", ROW, "doc_id", F.octet_length("text").alias("bytes"), "text")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return scored.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(
+        score, f"{ROW} long, doc_id {kind}, bytes int, score double")
 
 
 def _unigram_scores(texts: DataFrame) -> tuple[DataFrame, int]:
@@ -254,11 +334,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id",
     """
     texts = numbered(docs.select(F.col(id_col).alias("doc_id"), learns.alias("learns"),
                                  whole_text(text_col).alias("text")))
-    tree = fit_context_tree(texts.where("learns").select("text"))
     base, tokens = _unigram_scores(texts)
-    scored = texts.select(ROW, "doc_id", F.octet_length("text").alias("bytes"),
-                          tree_score(F.col("text"), tree, docs.sparkSession).alias("score"))
-    return scored.join(base, ROW).select(
+    return tree_scores(texts).join(base, ROW).select(
         ROW, "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
         (-F.col("score") * float(np.log2(10)) / (F.col("bytes") + 1)).alias("bits_per_byte"))
