@@ -171,8 +171,7 @@ def _near_earlier(sets: DataFrame, similarity: float) -> DataFrame:
     """``row`` and ``line`` of the sets' first lines, for sets (``words`` being whole) that are
     similar to a set with an earlier first line.
 
-    Each row carries its whole set, so words are short here: two different words of a pair of lines
-    look equal in about one of a million pairs, which adds one to their overlap.
+    Short words only bring sets together; whether they are similar follows from whole hashes.
     """
     # Both sides of the join need the same columns, so one shuffle serves both.
     rows = sets.select("first", "size", "words", F.explode("shared").alias("word"))
@@ -212,7 +211,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     owners = likely.select(F.col("row").alias(ROW)).distinct()
     whole = (texts.join(owners, ROW, "left_semi")
              .mapInArrow(_describe_lines(rarity, similarity, True), LINES)
-             .select("row", "line", "size", F.transform("words", _short).alias("words"))
+             .select("row", "line", "size", "words")
              .join(likely, ["row", "line"]))
     near = tabled(_near_earlier(tabled(whole), similarity)).withColumn("near", F.lit(True))
 

@@ -97,3 +97,9 @@ def test_repeated_lines_equal_brute_force(texts):
     left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(texts(docs)).collect()}
     assert left[0] == "\n".join(x for n, x in enumerate(docs[0][1].split("\n"))
                                 if n not in expected[0]) and left[99] is None
+
+
+def test_words_with_equal_short_hashes_are_no_match(texts):
+    same = " one two three four five six seven"
+    docs = [(1, "w2081720" + same), (2, "w641701" + same)]  # 7 of 9 words; the others' hashes agree in part
+    assert [r.removed for r in line_dedup.repeated_lines(texts(docs)).collect()] == [[], []]
