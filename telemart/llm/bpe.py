@@ -30,6 +30,10 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 2_048
 #: Pre-tokens that start this close to a chunk's end may be parts of a contraction.
 UNSURE_CHARS = 3
+#: Texts up to this length are split by the encoder alone.
+PLAIN_CHARS = 100_000
+#: A long run of white space: all of it at the end of a text, all but its last character elsewhere.
+LONG_SPACE = regex.compile(r"\s{10000,}(?!\S)")
 
 
 def rank_path(tokenizer_dir: str) -> str:
@@ -71,9 +75,19 @@ def _map_column(df: DataFrame, column: str, to: str, kind: str,
     return df.mapInArrow(run, schema)
 
 
+def _ids(text: str, encoder: tiktoken.Encoding) -> bytes:
+    """The ids of a text. The encoder's split overflows on very long white space before a word. Such a
+    run is one pre-token, so it is encoded as one, apart from the text on either side."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > PLAIN_CHARS else ():
+        ids += encoder.encode_ordinary(text[at:run.start()])
+        ids += encoder._encode_single_piece(run.group())
+        at = run.end()
+    return np.array(ids + encoder.encode_ordinary(text[at:]), "<u4").tobytes()
+
+
 def _encode(df: DataFrame, path: str) -> DataFrame:
-    return _map_column(df, "text", "ids", "binary", lambda text: np.array(
-        encoding(path).encode_ordinary(text), "<u4").tobytes())
+    return _map_column(df, "text", "ids", "binary", lambda text: _ids(text, encoding(path)))
 
 
 def boundaries(text: str) -> list[int]:

@@ -1,7 +1,7 @@
 """The corpus jobs over the tables of a folder: ``(spark, sf_dir)`` -> result rows.
 
-Tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding). Tokenizer files are read from the folder that the environment
+Tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark`` (text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files are read from the folder that the environment
 variable ``TOKENIZER_DIR`` names unless a path is given.
 """
 
@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import (bpe, context_tree, exact_dedup, line_dedup, packing, quality_model,
-                          secret_scan, simhash, vector_search, warc)
+from telemart.llm import (bpe, collocations, concatenation, context_tree, exact_dedup, importance,
+                          line_dedup, packing, quality_model, secret_scan, simhash, vector_search,
+                          warc)
 from telemart.sources.tables import read_table
 
 GOOD_QUALITY = 0.7
@@ -117,3 +118,22 @@ def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = line_dedup.repeated_lines(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"),
                         F.array_join("removed", ",").alias("removed_lines"))
+
+
+def concatenated_documents(spark: SparkSession, sf_dir: str,
+                           tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in training sequences of 2048 tokens cut from one stream."""
+    return concatenation.concatenate(read_table(spark, sf_dir, "documents"),
+                                     tokenizer_folder(tokenizer_dir)).pieces()
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draws the twentieth of the documents that resembles the benchmark texts most."""
+    drawn = importance.resample(read_table(spark, sf_dir, "documents"),
+                                read_table(spark, sf_dir, "benchmark"), percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest two- and three-word phrases of each language."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +15,68 @@ from telemart.session import new_run_dir, work_dir
 
 #: Name of the column that tells repeated rows apart while an operator runs.
 ROW = "__row_position"
+#: Rows of a file that can be told apart.
+FILE_ROWS = 1 << 40
+
+
+def _scan_only(df: DataFrame) -> bool:
+    """Whether the frame takes rows from one table and neither joins, repeats nor groups them."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """The frame with each row's position in its scan.
+    """The frame with each row's position: its file's number and its place in the file.
 
-    Table scans split files alike each time, so two scans of one table number rows alike. Frames
-    that shuffle before this call must be stored first.
+    Both belong to the stored table, so every later scan numbers the rows alike, however Spark then
+    splits the files. Frames that are not plain scans of Parquet files are stored first.
     """
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    place = {"__file": F.col("_metadata.file_path"), ROW: F.col("_metadata.row_index")}
+    try:
+        rows = df.withColumns(place) if _scan_only(df) else None
+    except AnalysisException:  # another format
+        rows = None
+    if rows is None:
+        return numbered(tabled(df))
+    files = sorted(f for (f,) in rows.select("__file").distinct().collect())
+    numbers = df.sparkSession.createDataFrame(
+        [(f, i * FILE_ROWS) for i, f in enumerate(files)], "__file string, __first long")
+    return rows.join(F.broadcast(numbers), "__file").withColumn(
+        ROW, F.col(ROW) + F.col("__first")).drop("__file", "__first")
+
+
+def with_running_total(df: DataFrame, amount: str, to: str) -> DataFrame:
+    """The rows, stored, with ``to``: the sum of the long column ``amount`` over all rows before.
+
+    The order is the frame's: by partition, then within it. The first pass stores every row with the
+    sum inside its partition; the sums of whole partitions, one number each, then give the rest.
+    """
+    at = df.columns.index(amount)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            sizes = batch.column(at).to_numpy()
+            ends = before + np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(sizes), part), pa.int64()),
+                 pa.array(ends - sizes, pa.int64())], [*batch.schema.names, "__part", to])
+            before = int(ends[-1]) if len(ends) else before
+
+    rows = tabled(df.mapInArrow(run, f"{ddl(df)}, __part long, `{to}` long"))
+    sums = rows.groupBy("__part").agg(F.sum(amount).alias("total")).toArrow().sort_by("__part")
+    totals = sums["total"].to_numpy()
+    starts = df.sparkSession.createDataFrame(pa.table(
+        {"__part": sums["__part"], "__before": np.cumsum(totals) - totals}),
+        "__part long, __before long")
+    return rows.join(F.broadcast(starts), "__part").withColumn(
+        to, F.col(to) + F.col("__before")).drop("__part", "__before")
+
+
+def ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
 def whole_text(column: str = "text") -> Column:
