@@ -33,7 +33,7 @@ BREAK = b"."
 _NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS.encode(),
                           b"abcdefghijklmnopqrstuvwxyz " + BREAK * len(BREAKS))
 #: Bytes of text in a block, and split into words at once.
-BLOCK, SLICE = 1 << 25, 1 << 22
+BLOCK, SLICE = 1 << 24, 1 << 20
 #: A tile has ``SIDE`` ids each way; ``GRID`` tiles each way may be dense.
 SIDE, GRID = 512, 16
 #: Words or pairs of the corpus for each part that is merged by itself.
@@ -43,6 +43,37 @@ FAN_IN = 32
 COUNTS = "part int, block long, keys binary, n binary"
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as all their lowest bytes, then all their second ones and so on. Most high bytes are
+    zero, so Spark's compression shrinks such columns well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=0))
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed))
+
+
+def _parts_of(text: bytes) -> Iterator[bytes]:
+    """The text, cut at breaks into parts of at most ``BLOCK`` bytes where it has them."""
+    at = 0
+    while len(text) - at > BLOCK:
+        end = text.rfind(BREAK, at, at + BLOCK)
+        end = text.find(BREAK, at + BLOCK) if end <= at else end
+        if end < 0:
+            break
+        yield text[at:end]
+        at = end
+    yield text[at:]
+
+
 def _split(texts: list[bytes]) -> pa.DictionaryArray:
     """The words of normalised texts in order, with a break after each text."""
     data, at, slices = b" . ".join([*texts, b""]).replace(BREAK, b" . "), 0, []
@@ -67,32 +98,40 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = found.indices.to_numpy()
         n = np.bincount(codes, minlength=len(found.dictionary))
         number += 1
+        words = pa.ListArray.from_arrays(
+            pa.array([0, len(n)], pa.int32()), found.dictionary.cast(pa.binary()).cast(pa.string()))
         return pa.RecordBatch.from_arrays(
-            [pa.array([lang]), pa.array([number]),
-             pa.array([found.dictionary.cast(pa.large_string()).to_pylist()], pa.list_(pa.string())),
-             pa.array([n], pa.list_(pa.int64())), pa.array([codes.astype("<i4").tobytes()])],
-            ["lang", "block", "words", "n", "codes"])
+            [pa.array([lang]), pa.array([number]), words, pa.array([n], pa.list_(pa.int64())),
+             pa.array([_pack(codes)])], ["lang", "block", "words", "n", "codes"])
 
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(),
-                              batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-            texts[lang].append(text.translate(_NORMAL))
-            sizes[lang] += len(text) + 1
-            if sizes[lang] >= BLOCK:
-                yield close(lang)
-            elif sum(sizes.values()) >= 2 * BLOCK:
-                yield close(max(sizes, key=sizes.get))
+        for lang, whole in zip(*batch.columns, strict=True):
+            lang = lang.as_py()
+            for text in _parts_of(whole.as_py().encode().translate(_NORMAL)):
+                texts[lang].append(text)
+                sizes[lang] += len(text) + 1
+                if sizes[lang] >= BLOCK:
+                    yield close(lang)
+                elif sum(sizes.values()) >= 2 * BLOCK:
+                    yield close(max(sizes, key=sizes.get))
     for lang in list(texts):
         yield close(lang)
 
 
 def _word_ids(words: pa.Table, block: pa.Table) -> pa.Table:
-    """``(at, id)`` of a block's words and the block -> its text as ids, -1 for breaks and rare words."""
-    codes = np.frombuffer(block["codes"][0].as_py(), "<i4")
-    ids = np.full(int(codes.max(initial=-1)) + 1, -1, "<i4")
-    ids[words["at"].to_numpy()] = words["id"].to_numpy()
-    text = ids[codes].tobytes()
-    return pa.table({"block": block["block"], "words": [text], "units": [text]})
+    """``(at, id)`` of a block's words and the block -> its text as ids from 1 on, 0 for breaks and rare
+    words. Single words are the first units."""
+    codes = _unpack(block["codes"][0].as_py())
+    ids = np.zeros(codes.max(initial=-1) + 1, np.int64)
+    ids[words["at"].to_numpy()] = words["id"].to_numpy() + 1
+    return pa.table({"block": block["block"], "words": [_pack(ids[codes])],
+                     "units": pa.nulls(1, pa.binary())})
+
+
+def _word_and_unit_ids(words: bytes, units: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a block's words and units by place, -1 where there is none."""
+    own = _unpack(words) - 1
+    return own, own if units is None else _unpack(units) - 1
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray, width: int
@@ -124,8 +163,7 @@ def _count_blocks(length: int, width: int, parts: int):
         for batch in batches:
             for block, words, units in zip(*(batch.column(i).to_pylist() for i in range(3)),
                                            strict=True):
-                words = np.frombuffer(words, "<i4").astype(np.int64)
-                units = np.frombuffer(units, "<i4").astype(np.int64)
+                words, units = _word_and_unit_ids(words, units)
                 last = max(0, len(words) - length + 1)
                 first, second = units[:last], words[length - 1:]
                 real = (first >= 0) & (units[1:last + 1] >= 0)
@@ -134,7 +172,8 @@ def _count_blocks(length: int, width: int, parts: int):
                 part = (tile * 2_654_435_761 >> 12) % parts
                 order = np.lexsort((keys, part))
                 own, since = np.unique(part[order], return_index=True)
-                split = [[x.tobytes() for x in np.split(v[order], since[1:])] for v in (keys, n)]
+                split = [[pack(x) for x in np.split(v[order], since[1:])]
+                         for v, pack in ((keys, _pack_sorted), (n, _pack))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own, pa.int32()), pa.array(np.full(len(own), block)),
                      *(pa.array(x[:len(own)], pa.binary()) for x in split)],
@@ -143,19 +182,22 @@ def _count_blocks(length: int, width: int, parts: int):
     return run
 
 
-def _joined(table: pa.Table, column: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), np.int64)
+def _joined(column: pa.ChunkedArray, unpack=_unpack_sorted) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py()) for x in column)])
 
 
 def _sum_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, where = np.unique(_joined(table, "keys"), return_inverse=True)
-    return keys, np.bincount(where, _joined(table, "n"), len(keys)).astype(np.int64)
+    keys, n = _joined(table["keys"]), _joined(table["n"], _unpack)
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(n, first) if len(n) else n
 
 
 def _merge(group: tuple, table: pa.Table) -> pa.Table:
     keys, n = _sum_keys(table)
     return pa.table({"part": pa.array([group[0].as_py()], pa.int32()), "block": [group[1].as_py()],
-                     "keys": [keys.tobytes()], "n": [n.tobytes()]})
+                     "keys": [_pack_sorted(keys)], "n": [_pack(n)]})
 
 
 def _frequent(counts: DataFrame, blocks: int, least: int) -> DataFrame:
@@ -199,8 +241,8 @@ def _with_units(sequences: DataFrame, counts: DataFrame, found: DataFrame, lengt
         keys, ids = known["key"].to_numpy()[order], known["id"].to_numpy()[order]
         rows = []
         for one in asks["keys"].to_pylist():
-            own = np.isin(keys, np.frombuffer(one, np.int64), assume_unique=True)
-            rows.append((keys[own].tobytes(), ids[own].tobytes()))
+            own = np.isin(keys, _unpack_sorted(one), assume_unique=True)
+            rows.append((_pack_sorted(keys[own]), _pack(ids[own])))
         own_keys, own_ids = zip(*rows, strict=True) if rows else ([], [])
         return pa.table({"block": asks["block"], "keys": pa.array(own_keys, pa.binary()),
                          "ids": pa.array(own_ids, pa.binary())})
@@ -209,19 +251,17 @@ def _with_units(sequences: DataFrame, counts: DataFrame, found: DataFrame, lengt
         answer, "block long, keys binary, ids binary")
 
     def replace(rows: pa.Table, block: pa.Table) -> pa.Table:
-        keys, ids = _joined(rows, "keys"), _joined(rows, "ids")
+        keys, ids = _joined(rows["keys"]), _joined(rows["ids"], _unpack)
         order = np.argsort(keys)
         keys, ids = np.append(keys[order], -1), np.append(ids[order], -1)
-        words = np.frombuffer(block["words"][0].as_py(), "<i4").astype(np.int64)
-        units = np.frombuffer(block["units"][0].as_py(), "<i4").astype(np.int64)
+        words, units = _word_and_unit_ids(block["words"][0].as_py(), block["units"][0].as_py())
         last = max(0, len(words) - length + 1)
         key = np.where((units[:last] >= 0) & (words[length - 1:] >= 0),
                        units[:last] * width + words[length - 1:], -2)
         at = np.searchsorted(keys[:-1], key)
-        new = np.full(len(words), -1, "<i4")
-        new[:last] = np.where(keys[at] == key, ids[at], -1)
-        return pa.table({"block": block["block"], "words": block["words"],
-                         "units": [new.tobytes()]})
+        new = np.zeros(len(words), np.int64)
+        new[:last] = np.where(keys[at] == key, ids[at] + 1, 0)
+        return pa.table({"block": block["block"], "words": block["words"], "units": [_pack(new)]})
 
     return answered.groupBy("block").cogroup(sequences.groupBy("block")).applyInArrow(
         replace, "block long, words binary, units binary")
