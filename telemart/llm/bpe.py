@@ -68,7 +68,9 @@ def _map_column(df: DataFrame, column: str, to: str, kind: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([function(x) for x in batch.column(at).to_pylist()], arrow)
+            # One value at a time: long texts and their ids are never all held as Python objects.
+            values = pa.concat_arrays([pa.array([function(x.as_py())], arrow)
+                                       for x in batch.column(at)] or [pa.array([], arrow)])
             rest = [batch.column(i) for i in range(batch.num_columns) if i != at]
             yield pa.RecordBatch.from_arrays([*rest, values], [*(f.name for f in kept), to])
 
@@ -78,12 +80,13 @@ def _map_column(df: DataFrame, column: str, to: str, kind: str,
 def _ids(text: str, encoder: tiktoken.Encoding) -> bytes:
     """The ids of a text. The encoder's split overflows on very long white space before a word. Such a
     run is one pre-token, so it is encoded as one, apart from the text on either side."""
-    ids, at = [], 0
+    parts, at = [], 0
     for run in LONG_SPACE.finditer(text) if len(text) > PLAIN_CHARS else ():
-        ids += encoder.encode_ordinary(text[at:run.start()])
-        ids += encoder._encode_single_piece(run.group())
+        parts += [encoder.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                  np.array(encoder._encode_single_piece(run.group()), "<u4")]
         at = run.end()
-    return np.array(ids + encoder.encode_ordinary(text[at:]), "<u4").tobytes()
+    parts.append(encoder.encode_to_numpy(text[at:], disallowed_special=()))
+    return b"".join(part.tobytes() for part in parts)
 
 
 def _encode(df: DataFrame, path: str) -> DataFrame:

@@ -80,9 +80,9 @@ def _split(texts: list[bytes]) -> pa.DictionaryArray:
     while at < len(data):
         end = data.find(b" ", at + SLICE)
         end = len(data) if end < 0 else end
-        slices.append(pa.array(data[at:end].split(), pa.large_binary()))
+        slices.append(pa.array(data[at:end].split(), pa.binary()).dictionary_encode())
         at = end
-    return pa.concat_arrays(slices).dictionary_encode()
+    return pa.chunked_array(slices).unify_dictionaries().combine_chunks()
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.bincount(codes, minlength=len(found.dictionary))
         number += 1
         words = pa.ListArray.from_arrays(
-            pa.array([0, len(n)], pa.int32()), found.dictionary.cast(pa.binary()).cast(pa.string()))
+            pa.array([0, len(n)], pa.int32()), found.dictionary.cast(pa.string()))
         return pa.RecordBatch.from_arrays(
             [pa.array([lang]), pa.array([number]), words, pa.array([n], pa.list_(pa.int64())),
              pa.array([_pack(codes)])], ["lang", "block", "words", "n", "codes"])
@@ -110,9 +110,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text in _parts_of(whole.as_py().encode().translate(_NORMAL)):
                 texts[lang].append(text)
                 sizes[lang] += len(text) + 1
-                if sizes[lang] >= BLOCK:
-                    yield close(lang)
-                elif sum(sizes.values()) >= 2 * BLOCK:
+                if sum(sizes.values()) >= BLOCK:
                     yield close(max(sizes, key=sizes.get))
     for lang in list(texts):
         yield close(lang)
