@@ -91,9 +91,10 @@ def dim_node_type(clusters: DataFrame, catalogue: DataFrame | None = None) -> Da
                     "memory_mb", "gpu_count", "cluster_count", "workspace_count"))
 
 
-def fct_billing_usage(usage: DataFrame) -> DataFrame:
+def fct_billing_usage(usage: DataFrame, *kept: str) -> DataFrame:
     """One row per cleaned usage record with keys to compute, job, user and SKU, its hour and the
-    seven allocation tags (``Unknown`` when absent). Not aggregated."""
+    seven allocation tags (``Unknown`` when absent). Not aggregated. ``kept`` columns, here and in the
+    other facts, are taken over as they are."""
     meta = F.col("usage_metadata")
     run_as = F.coalesce("identity_metadata.run_as", "identity_metadata.owned_by",
                         "identity_metadata.created_by")
@@ -108,16 +109,16 @@ def fct_billing_usage(usage: DataFrame) -> DataFrame:
         surrogate_key("sku_name", "cloud").alias("sku_sk"),
         F.date_trunc("hour", "usage_start_time").alias("usage_hour"),
         "usage_quantity",
-        *[extract_tag("custom_tags", t).alias(t) for t in STANDARD_TAGS])
+        *[extract_tag("custom_tags", t).alias(t) for t in STANDARD_TAGS], *kept)
 
 
-def fct_workflow_runs(runs: DataFrame) -> DataFrame:
+def fct_workflow_runs(runs: DataFrame, *kept: str) -> DataFrame:
     """One row per job run with run and workflow keys, run date, duration and success flag."""
     return runs.select(
         surrogate_key("workspace_id", F.lit("JOB"), "workflow_id", "run_id").alias("run_sk"),
         surrogate_key("workspace_id", F.lit("JOB"), "workflow_id").alias("workflow_sk"),
         "workspace_id", "run_id", F.col("start_date").alias("run_date"), "result_state",
-        "duration_ms", success_flag("result_state").alias("success_rate"))
+        "duration_ms", success_flag("result_state").alias("success_rate"), *kept)
 
 
 def success_flag(state: str, success_states=("SUCCEEDED",), failure_states=("FAILED",)):
@@ -128,7 +129,7 @@ def success_flag(state: str, success_states=("SUCCEEDED",), failure_states=("FAI
             .cast("int"))
 
 
-def fct_query_performance(queries: DataFrame) -> DataFrame:
+def fct_query_performance(queries: DataFrame, *kept: str) -> DataFrame:
     """One row per statement with keys to compute, user and job, read rates and cache ratio."""
     dur = F.col("total_duration_ms")
     secs = dur / F.lit(1000.0)
@@ -147,14 +148,15 @@ def fct_query_performance(queries: DataFrame) -> DataFrame:
         "execution_status", "total_duration_ms",
         rate("read_bytes").cast("double").alias("bytes_per_sec"),
         rate("read_rows").cast("double").alias("rows_per_sec"),
-        (F.col("read_io_cache_percent") / F.lit(100.0)).cast("double").alias("cache_hit_ratio"))
+        (F.col("read_io_cache_percent") / F.lit(100.0)).cast("double").alias("cache_hit_ratio"),
+        *kept)
 
 
-def fct_node_usage_hourly(samples: DataFrame) -> DataFrame:
+def fct_node_usage_hourly(samples: DataFrame, *kept: str) -> DataFrame:
     """Per instance and hour: CPU and memory means, network sums and the least free disk."""
     hour = F.date_trunc("hour", "start_time").alias("hour")
     least_disk = F.array_min(F.map_values("disk_free_bytes_per_mount_point"))
-    return (samples.groupBy("workspace_id", "cluster_id", "instance_id", hour)
+    return (samples.groupBy("workspace_id", "cluster_id", "instance_id", hour, *kept)
             .agg(F.avg("cpu_user_percent").alias("avg_cpu_user"),
                  F.avg("cpu_system_percent").alias("avg_cpu_system"),
                  F.avg("cpu_wait_percent").alias("avg_cpu_wait"),

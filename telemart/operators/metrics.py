@@ -56,6 +56,18 @@ def reliability(df: DataFrame, state: str = "result_state", success_states=("SUC
                           (F.col("success") - F.lit(2) * F.col("failure")).cast("int"))
 
 
+#: The columns that :func:`run_metrics` adds to a run.
+METRICS = {"records_per_sec": "double", "mb_per_sec": "double", "execution_efficiency": "double",
+           "resource_efficiency": "double", "cost_per_hour": "double", "cost_per_record": "double",
+           "records_per_cost": "double", "success": "int", "failure": "int",
+           "reliability_score": "int", "sla_met": "boolean"}
+
+
+def with_open_metrics(runs: DataFrame) -> DataFrame:
+    """The runs with metric columns that are still to be computed."""
+    return runs.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in METRICS.items()])
+
+
 def onto_runs(runs: DataFrame, found: DataFrame) -> DataFrame:
     """The runs with their metrics as further columns; earlier values of these are replaced."""
     keys = ["workspace_id", "run_id"]

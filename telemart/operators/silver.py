@@ -186,16 +186,21 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], update_cols: li
 
 
 def upsert_table(spark, path: str, batch: DataFrame, keys: list[str], update_cols: list[str],
-                 partition_col: str) -> None:
-    """Upsert a batch into a stored table partitioned by ``partition_col``.
+                 partition_col: str) -> set:
+    """Upsert a batch into a stored table partitioned by ``partition_col``, a date.
 
-    Only the partitions the batch touches are read, merged and replaced, so a daily batch does not
-    rewrite the whole table. A record keeps its partition value across deliveries (usage records
-    keep their usage date), which is what makes the partition-local merge complete.
+    The partitions that hold the batch's records are found by a scan of the key columns alone; they
+    and those that new records go to are read, merged and replaced. So a daily batch does not rewrite
+    the whole table, and a record whose date changes is found where it was. Returns the dates written.
     """
     from telemart.sources import sinks
-    touched = batch.select(partition_col).distinct()
-    current = sinks.read_evolving(spark, path)
-    part = current.join(F.broadcast(touched), partition_col, "left_semi").select(*current.columns)
-    merged = upsert(part, batch.select(*current.columns), keys, update_cols)
-    sinks.replace_partitions(merged, path, [partition_col])
+    current = sinks.read_known(spark, path, batch.schema)
+    batch = sinks.materialize(batch)
+    stored = current.join(batch.select(*keys), keys, "left_semi").select(partition_col)
+    days = {tuple(r) for r in stored.union(batch.select(partition_col)).distinct().collect()}
+    if not days:
+        return set()
+    part = current.where(F.col(partition_col).isin([d for (d,) in days]))
+    merged = upsert(part.select(*batch.columns), batch, keys, update_cols)
+    sinks.replace_partitions(merged, path, [partition_col], days)
+    return {day for (day,) in days}

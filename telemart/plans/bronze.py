@@ -8,37 +8,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from telemart.operators import cursors
 from telemart.operators.staging import task_definitions
 from telemart.plans.common import PERIOD_END
-from telemart.plans.jobs import LedgerStore, ingest_feed
+from telemart.plans.jobs import ingest_feed
+from telemart.plans.ledger_store import LedgerStore
 from telemart.session import ensure_utc, new_run_dir
 from telemart.sources import sinks
-from telemart.sources.feeds import FEEDS, OPTIONAL_FEEDS, FeedSpec, select_new
+from telemart.sources.feeds import FEEDS, LOADED_AT, OPTIONAL_FEEDS, FeedSpec, select_new
 from telemart.sources.tables import Raw
 
 
 def load_source(spark: SparkSession, source: DataFrame, spec: FeedSpec, cursor=None,
-                as_of=PERIOD_END, out_root: str | None = None) -> DataFrame:
-    """Load the rows past ``cursor`` (none: the ledger's, or everything) and return the bronze rows
-    past it. A load that finds nothing new returns no rows; a failed one is in the ledger and raises.
-    """
+                as_of=PERIOD_END, out_root: str | None = None, lookback_days: int = 0) -> DataFrame:
+    """Load the rows past ``cursor`` (none: the ledger's, or everything) and return the rows that were
+    appended. With a look-back, late rows up to so many days behind the cursor are loaded too. A
+    failed load is in the ledger and raises."""
     ensure_utc(spark)
     out_root = out_root or new_run_dir(spark, spec.name)
     ledger = LedgerStore(spark, f"{out_root}/ledger")
-    if cursor is None:
-        cursor = cursors.cursor_for(ledger.read(), spec.source_name, spec.target_name,
-                                    spec.cursor_col)
-    result = ingest_feed(spark, source, spec, f"{out_root}/bronze", ledger, as_of, cursor)
+    result = ingest_feed(spark, source, spec, f"{out_root}/bronze", ledger, as_of, cursor,
+                         lookback_days)
     if result["status"] != "SUCCESS":
         raise RuntimeError(f"loading {spec.name} failed; the ledger under {out_root} has the error")
     schema = select_new(source, spec, cursor, as_of).schema
     if not result["rows_loaded"]:
         return spark.createDataFrame([], schema)
-    stored = sinks.read_known(spark, f"{out_root}/bronze/{spec.name}", schema)
-    return stored.where(F.col(spec.cursor_col) > F.lit(cursor or cursors.EPOCH_START).cast(
-        "timestamp")).select(*schema.names)
+    stored = sinks.read_known(spark, f"{out_root}/bronze/{spec.name}",
+                              T.StructType([*schema, T.StructField(LOADED_AT, T.TimestampType())]))
+    return stored.where(F.col(LOADED_AT) == F.lit(result[LOADED_AT])).select(*schema.names)
 
 
 def load_feed(spark: SparkSession, root: str, feed: str, cursor=None, as_of=PERIOD_END,
@@ -96,3 +95,27 @@ def ingest_job_tasks(spark: SparkSession, root: str, cursor=None) -> DataFrame:
     list)."""
     defs = task_definitions(Raw(spark, root).job_task_run_timeline)
     return load_source(spark, defs, OPTIONAL_FEEDS["job_tasks"], cursor)
+
+
+def load_optional(spark: SparkSession, root: str, feed: str, as_of=PERIOD_END,
+                  out_root: str | None = None) -> DataFrame:
+    return load_source(spark, Raw(spark, root).table(feed), OPTIONAL_FEEDS[feed], None, as_of,
+                       out_root)
+
+
+def ingest_node_types(spark: SparkSession, root: str) -> DataFrame:
+    """The node type catalogue into bronze. It is a snapshot without times: what is new in it is
+    loaded."""
+    return load_optional(spark, root, "node_types")
+
+
+def ingest_warehouse_events(spark: SparkSession, root: str) -> DataFrame:
+    return load_optional(spark, root, "warehouse_events")
+
+
+def ingest_flow_updates(spark: SparkSession, root: str) -> DataFrame:
+    return load_optional(spark, root, "pipeline_updates")
+
+
+def ingest_storage_ops(spark: SparkSession, root: str) -> DataFrame:
+    return load_optional(spark, root, "storage_ops")

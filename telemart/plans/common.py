@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from telemart.operators import enrich, gold, history, silver, staging, tagging
 from telemart.sources.tables import Raw
@@ -12,6 +16,18 @@ from telemart.sources.tables import Raw
 PERIOD_END = "2026-12-31 00:00:00"
 
 
+#: Tables that are worked on at once; each is a Spark job of its own.
+AT_ONCE = 4
+
+
+def in_parallel(run: Callable, items: Iterable) -> list:
+    """The function's results for all items, a few at a time. Small tables then don't leave the cluster
+    idle. An error is raised once all have ended."""
+    work = inheritable_thread_target(SparkSession.active())(run)
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        return [done.result() for done in [pool.submit(work, item) for item in items]]
+
+
 def silver_usage(raw: Raw) -> DataFrame:
     return silver.silver_billing_usage(raw.billing_usage)
 

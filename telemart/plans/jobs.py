@@ -8,18 +8,24 @@ driver; all table data stays distributed.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemart.operators import cursors, enrich, gold, history, metrics, silver, staging
-from telemart.plans.common import PERIOD_END
+from telemart.functions.keys import fingerprint
+from telemart.operators import cursors, gold
+from telemart.plans import gold_store, silver_store
+from telemart.plans.common import PERIOD_END, in_parallel
+from telemart.plans.ledger_store import LedgerStore
 from telemart.session import ensure_utc, new_run_dir
 from telemart.sources import sinks
-from telemart.sources.feeds import FEEDS, FeedSpec, select_new, source_view
+from telemart.sources.feeds import (FEEDS, LOADED_AT, OPTIONAL_FEEDS, FeedSpec, load_start,
+                                    not_loaded, select_new, source_view)
 from telemart.sources.tables import Raw, read_table
 
 log = logging.getLogger(__name__)
@@ -27,88 +33,46 @@ log = logging.getLogger(__name__)
 #: Queries that define a bronze table under another name than its feed's.
 INGEST_NAMES = {"job_run_timeline": "ingest_job_runs", "job_task_run_timeline": "ingest_task_runs"}
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("source_table_name", T.StringType()),
-    T.StructField("target_table_name", T.StringType()),
-    T.StructField("watermark_column", T.StringType()),
-    T.StructField("watermark_value", T.TimestampType()),
-    T.StructField("last_updated", T.TimestampType()),
-    T.StructField("processing_status", T.StringType()),
-    T.StructField("error_message", T.StringType()),
-    T.StructField("records_processed", T.LongType()),
-    T.StructField("processing_duration_ms", T.LongType()),
-    T.StructField("created_by", T.StringType()),
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("updated_by", T.StringType()),
-    T.StructField("updated_at", T.TimestampType()),
-])
-
-
-class LedgerStore:
-    """The append-only load ledger stored as a Parquet table."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def read(self) -> DataFrame:
-        if sinks.table_exists(self.spark, self.path):
-            return sinks.read_known(self.spark, self.path, LEDGER_SCHEMA).select(
-                *cursors.LEDGER_COLUMNS)
-        return self.spark.createDataFrame([], LEDGER_SCHEMA)
-
-    def append(self, rows: DataFrame) -> None:
-        sinks.append(rows.select(*cursors.LEDGER_COLUMNS), self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        sinks.overwrite(rows.select(*cursors.LEDGER_COLUMNS), self.path)
-
-    def initialize_from(self, ledger: DataFrame) -> "LedgerStore":
-        """Start this store from an existing ledger's rows (e.g. one kept elsewhere)."""
-        if not sinks.table_exists(self.spark, self.path):
-            sinks.append(ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA]),
-                         self.path)
-        return self
-
-
-def _one_row(spark: SparkSession, cols: list) -> DataFrame:
-    return spark.range(1).select(*cols)
-
-
 def ingest_feed(spark: SparkSession, source: DataFrame, spec: FeedSpec, bronze_root: str,
-                ledger: LedgerStore, as_of, cursor=None) -> dict:
+                ledger: LedgerStore, as_of, cursor=None, lookback_days: int = 0) -> dict:
     """Load one feed into its bronze table past its cursor and record the load in the ledger.
 
-    The cursor defaults to the ledger's latest cursor for (source, bronze target). Rows whose hash
-    is already in the bronze partitions at or after the cursor day are skipped, so a load that
-    failed after writing can be replayed. The row count and greatest cursor value are observed on
-    the write itself (one pass). An empty batch appends no ledger row; an error appends a FAILED
-    row and leaves the cursor where it was.
+    The cursor defaults to the ledger's latest cursor for (source, bronze target). With a look-back,
+    rows up to so many days behind it are read again, so late ones are not lost. Rows whose hash is
+    already in the bronze partitions from there on are skipped, so a load that failed after writing
+    can be replayed. Counts and the greatest cursor value are observed on the write itself (one
+    pass); the cursor never moves back. An empty batch appends no ledger row; an error appends a
+    FAILED row and leaves the cursor where it was.
     """
     path = f"{bronze_root}/{spec.name}"
     started = time.time()
-    if cursor is None:
-        cursor = cursors.cursor_for(ledger.read(), spec.source_name, spec.target_name,
-                                    spec.cursor_col)
     try:
-        rows = select_new(source, spec, cursor, as_of)
+        if cursor is None:
+            cursor = ledger.cursor(spec.source_name, spec.target_name, spec.cursor_col or LOADED_AT)
+        known = F.lit(cursor if cursor is not None else cursors.EPOCH_START).cast("timestamp")
+        rows = select_new(source, spec, cursor, as_of, lookback_days)
         if sinks.table_exists(spark, path):
-            since = F.to_date(F.lit(cursor or cursors.EPOCH_START).cast("timestamp"))
-            loaded = (sinks.read_evolving(spark, path).where(F.col("load_date") >= since)
-                      .select("record_hash"))
-            rows = rows.join(loaded, "record_hash", "left_anti").select(*rows.columns)
-        obs = Observation(f"load_{spec.name}_{int(started * 1000)}")
-        observed = sinks.by_partition(rows, spec.partition_cols, "record_hash").observe(
-            obs, F.count(F.lit(1)).alias("n"), F.max(spec.cursor_col).alias("hi"))
+            stored = sinks.read_evolving(spark, path)
+            rows = not_loaded(rows, stored if spec.cursor_col is None else stored.where(
+                F.col("load_date") >= F.to_date(load_start(cursor, lookback_days))))
+        at = F.col(spec.cursor_col) if spec.cursor_col else F.col("ingestion_timestamp")
+        obs = Observation(f"load_{spec.name}_{time.time_ns()}")
+        moment = dt.datetime.now(dt.timezone.utc)
+        observed = sinks.by_partition(
+            rows.withColumn(LOADED_AT, F.lit(moment)), spec.partition_cols, "record_hash").observe(
+            obs, F.count(F.lit(1)).alias("n"), F.count_if(at <= known).alias("late"),
+            F.max(at).alias("hi"), F.greatest(F.max(at), known).alias("cursor"))
         sinks.append(observed, path, spec.partition_cols, arranged=True)
         stats = obs.get
-        n, hi = int(stats.get("n") or 0), stats.get("hi")
+        n = int(stats.get("n") or 0)
         if n > 0:
             ms = int((time.time() - started) * 1000)
-            ledger.append(_one_row(spark, cursors.ledger_row(
-                spec.source_name, spec.target_name, spec.cursor_col, F.lit(hi), "SUCCESS",
-                F.lit(n), F.lit(ms), F.lit(None), as_of)))
-        return {"feed": spec.name, "status": "SUCCESS", "rows_loaded": n, "cursor_value": hi}
+            ledger.append(spark.range(1).select(*cursors.ledger_row(
+                spec.source_name, spec.target_name, spec.cursor_col or LOADED_AT,
+                F.lit(stats["cursor"]), "SUCCESS", F.lit(n), F.lit(ms), F.lit(None), as_of)))
+        return {"feed": spec.name, "status": "SUCCESS", "rows_loaded": n,
+                "cursor_value": stats.get("hi") if n else None, "late_rows": stats.get("late") or 0,
+                LOADED_AT: moment}
     except Exception as exc:
         return _failed(spark, spec, ledger, as_of, exc, started)
 
@@ -117,33 +81,68 @@ def _failed(spark: SparkSession, spec: FeedSpec, ledger: LedgerStore, as_of, exc
             started: float) -> dict:
     """Records a failed load; the cursor stays where it was."""
     log.error("loading %s failed", spec.name, exc_info=exc)
-    ledger.append(_one_row(spark, cursors.ledger_row(
-        spec.source_name, spec.target_name, spec.cursor_col, F.lit(None), "FAILED", F.lit(0),
-        F.lit(int((time.time() - started) * 1000)), F.lit(str(exc)), as_of)))
-    return {"feed": spec.name, "status": "FAILED", "rows_loaded": 0, "cursor_value": None}
+    ledger.append(spark.range(1).select(*cursors.ledger_row(
+        spec.source_name, spec.target_name, spec.cursor_col or LOADED_AT, F.lit(None), "FAILED",
+        F.lit(0), F.lit(int((time.time() - started) * 1000)), F.lit(str(exc)), as_of)))
+    return _status(spec.name, "FAILED")
+
+
+def _status(feed: str, status: str) -> dict:
+    return {"feed": feed, "status": status, "rows_loaded": 0, "cursor_value": None, "late_rows": 0,
+            LOADED_AT: None}
 
 
 FEED_STATUS_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("rows_loaded", T.LongType()), T.StructField("cursor_value", T.TimestampType()),
+    T.StructField("late_rows", T.LongType()), T.StructField(LOADED_AT, T.TimestampType()),
 ])
 
 
-def run_bronze(spark: SparkSession, raw: Raw, bronze_root: str, ledger: LedgerStore,
-               as_of) -> DataFrame:
-    """Load every feed; one failing feed does not stop the others. One status row per feed."""
-    results = []
-    for name, spec in FEEDS.items():
+def run_bronze(spark: SparkSession, raw: Raw, bronze_root: str, ledger: LedgerStore, as_of,
+               lookback_days: int = 0, feeds: dict[str, FeedSpec] = FEEDS) -> DataFrame:
+    """Load every feed; one failing feed does not stop the others. One status row per feed.
+
+    Feeds are loaded a few at a time, since most of them are far smaller than the cluster. A feed that
+    has not been delivered counts as empty; one that can't be read has failed.
+    """
+    def load(spec: FeedSpec) -> dict:
         started = time.time()
         try:
-            source = raw.table(name)
-        except Exception as exc:  # only a feed that has not been delivered counts as empty
-            results.append({"feed": name, "status": "SUCCESS", "rows_loaded": 0,
-                            "cursor_value": None} if "PATH_NOT_FOUND" in str(exc)
-                           else _failed(spark, spec, ledger, as_of, exc, started))
-            continue
-        results.append(ingest_feed(spark, source, spec, bronze_root, ledger, as_of))
-    return spark.createDataFrame(results, FEED_STATUS_SCHEMA)
+            source = raw.table(spec.name)
+        except Exception as exc:
+            return _status(spec.name, "SUCCESS") if "PATH_NOT_FOUND" in str(exc) else _failed(
+                spark, spec, ledger, as_of, exc, started)
+        return ingest_feed(spark, source, spec, bronze_root, ledger, as_of,
+                           lookback_days=lookback_days)
+
+    return spark.createDataFrame(in_parallel(load, feeds.values()), FEED_STATUS_SCHEMA)
+
+
+#: Optional feeds that are delivered as tables of their own.
+DELIVERED_OPTIONAL = {name: spec for name, spec in OPTIONAL_FEEDS.items() if name != "job_tasks"}
+
+
+def missing_rows(raw: Raw, bronze_root: str, feeds: dict[str, FeedSpec] = FEEDS) -> dict[str, int]:
+    """How many distinct rows each feed has now that its bronze table lacks."""
+    def count(spec: FeedSpec) -> tuple[str, int]:
+        source = raw.table(spec.name)
+        rows = source.select(fingerprint(source).alias("record_hash")).distinct()
+        stored = sinks.read_evolving(source.sparkSession, f"{bronze_root}/{spec.name}")
+        return spec.name, not_loaded(rows, stored).count()
+
+    return dict(in_parallel(count, feeds.values()))
+
+
+def scheduled_load(spark: SparkSession, raw: Raw, out_root: str, as_of,
+                   lookback_days: int = 2) -> DataFrame:
+    """The regular load of all feeds into the tables and ledger under ``out_root``, with a look-back
+    for late rows. One status row per feed; a failing feed leaves its cursor and the other feeds
+    alone. Optional feeds are loaded where they exist; the ledger tells how that went."""
+    ensure_utc(spark)
+    ledger = LedgerStore(spark, f"{out_root}/ledger")
+    run_bronze(spark, raw, f"{out_root}/bronze", ledger, as_of, lookback_days, DELIVERED_OPTIONAL)
+    return run_bronze(spark, raw, f"{out_root}/bronze", ledger, as_of, lookback_days)
 
 
 def bronze_load_all(spark: SparkSession, root: str, out_root: str | None = None,
@@ -157,26 +156,20 @@ def bronze_load_all(spark: SparkSession, root: str, out_root: str | None = None,
     out_root = out_root or new_run_dir(spark, "bronze")
     ledger = LedgerStore(spark, f"{out_root}/ledger").initialize_from(
         read_table(spark, root, "load_ledger"))
-    return run_bronze(spark, Raw(spark, root), f"{out_root}/bronze", ledger, as_of)
-
-
-def _silver_tables(src: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str] | None]]:
-    """Silver tables from bronze source views: name -> (frame, partition columns)."""
-    compute = staging.stage_compute(src["clusters"], src["warehouses"])
-    workflows = staging.stage_workflows(src["jobs"], src["declarative_flows"])
-    return {
-        "silver_billing_usage": (silver.silver_billing_usage(src["billing_usage"]), ["usage_date"]),
-        "silver_list_prices": (silver.silver_list_prices(src["list_prices"]), None),
-        "silver_workflow_runs": (silver.silver_workflow_runs(src["job_run_timeline"]),
-                                 ["start_date"]),
-        "silver_task_runs": (silver.silver_task_runs(src["job_task_run_timeline"]), ["start_date"]),
-        "silver_query_history": (silver.silver_query_history(src["query_history"]), ["start_date"]),
-        "silver_audit_log": (silver.silver_audit_log(src["audit_log"]), ["event_date"]),
-        "silver_node_usage": (silver.silver_node_usage(src["node_timeline"]), ["start_date"]),
-        "compute_history_build": (history.build_history(compute, history.COMPUTE_HISTORY), None),
-        "workflow_history_build": (history.build_history(workflows, history.WORKFLOW_HISTORY),
-                                   None),
-    }
+    raw, bronze_root = Raw(spark, root), f"{out_root}/bronze"
+    run_bronze(spark, raw, bronze_root, ledger, as_of, feeds=DELIVERED_OPTIONAL)
+    return run_bronze(spark, raw, bronze_root, ledger, as_of).drop("late_rows", LOADED_AT)
+
+
+STAGES = {
+    "SILVER": [table.name for table in silver_store.TABLES],
+    "METRICS": ["run_metrics"],
+    "GOLD": ["dim_compute", "dim_workflow", "dim_user", "dim_sku", *gold_store.FACTS],
+}
+TARGET_SCHEMA = T.StructType([T.StructField("stage", T.StringType()),
+                              T.StructField("target", T.StringType()),
+                              T.StructField("status", T.StringType()),
+                              T.StructField("rows", T.LongType())])
 
 
 def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
@@ -184,116 +177,60 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
     """The daily run: bronze, then silver, then run metrics, then gold; the first failed stage
     stops the later ones (SKIPPED). Returns one row per target with its row count after the run.
 
-    Every write replaces what a rerun would recompute (silver and gold overwrite, bronze skips
-    rows already loaded), so running twice with the same as_of changes nothing.
+    Tables under ``out_root`` are brought up to date, not rebuilt: bronze takes rows it lacks, silver
+    the keys that these touch, metrics and gold facts the days that silver then changed. Running twice
+    with the same as_of changes nothing.
     """
     ensure_utc(spark)
     out_root = out_root or new_run_dir(spark, "daily")
-    bronze_root, silver_root, gold_root = (f"{out_root}/{x}" for x in ("bronze", "silver", "gold"))
     ledger = LedgerStore(spark, f"{out_root}/ledger").initialize_from(
         read_table(spark, root, "load_ledger"))
-    report: list[dict] = []
+    return run_layers(spark, Raw(spark, root), out_root, ledger, as_of)
+
 
-    feed_status = run_bronze(spark, Raw(spark, root), bronze_root, ledger, as_of).collect()
-    bronze_ok = all(r["status"] == "SUCCESS" for r in feed_status)
+def run_layers(spark: SparkSession, raw: Raw, out_root: str, ledger: LedgerStore, as_of) -> DataFrame:
+    """The stages of :func:`daily_full_run` over any raw tables."""
+    bronze_root, gold_root = f"{out_root}/bronze", f"{out_root}/gold"
+    feeds = run_bronze(spark, raw, bronze_root, ledger, as_of, lookback_days=2).collect()
+    run_bronze(spark, raw, bronze_root, ledger, as_of, 2, DELIVERED_OPTIONAL)
     bronze = {name: sinks.read_evolving(spark, f"{bronze_root}/{name}") for name in FEEDS
               if sinks.table_exists(spark, f"{bronze_root}/{name}")}
-    for r in feed_status:
-        name = r["feed"]
-        report.append({"stage": "BRONZE", "target": INGEST_NAMES.get(name, f"ingest_{name}"),
-                       "status": r["status"],
-                       "rows": bronze[name].count() if name in bronze else 0})
-    sources = {name: source_view(df, FEEDS[name]) for name, df in bronze.items()}
-    schemas: dict[str, T.StructType] = {}
-
-    silver_names = ["silver_billing_usage", "silver_list_prices", "silver_workflow_runs",
-                    "silver_task_runs", "silver_query_history", "silver_audit_log",
-                    "silver_node_usage", "compute_history_build", "workflow_history_build"]
-    gold_names = ["dim_compute", "dim_workflow", "dim_user", "dim_sku", "fct_billing_usage",
-                  "fct_workflow_runs", "fct_query_performance", "fct_node_usage_hourly"]
-
-    def skip(stage: str, names: list[str]) -> None:
-        report.extend({"stage": stage, "target": n, "status": "SKIPPED", "rows": None}
-                      for n in names)
-
-    def write(name: str, root_dir: str, df: DataFrame, parts: list[str] | None,
-              reads_target: bool = False) -> int:
-        """Replaces a table and returns its number of rows."""
-        sinks.overwrite(df, f"{root_dir}/{name}", parts, reads_target)
-        schemas[name] = df.schema
-        return read(name, root_dir).count()
-
-    def read(name: str, root_dir: str) -> DataFrame:
-        return sinks.read_known(spark, f"{root_dir}/{name}", schemas[name])
-
-    silver_ok = False
-    if bronze_ok:
-        try:
-            tables = _silver_tables(sources)
-            for name, (df, parts) in tables.items():
-                report.append({"stage": "SILVER", "target": name, "status": "SUCCESS",
-                               "rows": write(name, silver_root, df, parts)})
-            silver_ok = True
-        except Exception:
-            log.exception("stage SILVER failed")
-            report.append({"stage": "SILVER", "target": "silver", "status": "FAILED", "rows": None})
-    else:
-        skip("SILVER", silver_names)
-
-    metrics_ok = False
-    if silver_ok:
-        try:
-            runs = read("silver_workflow_runs", silver_root)
-            usage = read("silver_billing_usage", silver_root)
-            priced = enrich.price_usage(usage, read("silver_list_prices", silver_root))
-            io = enrich.run_io_totals(read("silver_query_history", silver_root))
-            cost = enrich.run_cost(runs, priced)
-            util = enrich.run_utilization(runs, usage, read("silver_node_usage", silver_root))
-            m = metrics.run_metrics(runs, io, cost, util)
-            with_metrics = metrics.onto_runs(runs, m)
-            report.append({"stage": "METRICS", "target": "run_metrics", "status": "SUCCESS",
-                           "rows": write("silver_workflow_runs", silver_root, with_metrics,
-                                         ["start_date"], reads_target=True)})
-            metrics_ok = True
-        except Exception:
-            log.exception("stage METRICS failed")
-            report.append({"stage": "METRICS", "target": "run_metrics", "status": "FAILED",
-                           "rows": None})
-    else:
-        skip("METRICS", ["run_metrics"])
-
-    if metrics_ok:
-        try:
-            ch = read("compute_history_build", silver_root)
-            wh = read("workflow_history_build", silver_root)
-            q = read("silver_query_history", silver_root)
-            facts = {
-                "dim_compute": gold.dim_compute(ch),
-                "dim_workflow": gold.dim_workflow(wh),
-                "dim_user": gold.dim_user(sources["query_history"], sources["audit_log"]),
-                "dim_sku": gold.dim_sku(read("silver_billing_usage", silver_root)),
-                "fct_billing_usage": gold.fct_billing_usage(read("silver_billing_usage",
-                                                                 silver_root)),
-                "fct_workflow_runs": gold.fct_workflow_runs(read("silver_workflow_runs",
-                                                                 silver_root)),
-                "fct_query_performance": gold.fct_query_performance(q),
-                "fct_node_usage_hourly": gold.fct_node_usage_hourly(read("silver_node_usage",
-                                                                         silver_root)),
-            }
-            for name, df in facts.items():
-                report.append({"stage": "GOLD", "target": name, "status": "SUCCESS",
-                               "rows": write(name, gold_root, df, None)})
-        except Exception:
-            log.exception("stage GOLD failed")
-            report.append({"stage": "GOLD", "target": "gold", "status": "FAILED", "rows": None})
-    else:
-        skip("GOLD", gold_names)
-
-    schema = T.StructType([T.StructField("stage", T.StringType()),
-                           T.StructField("target", T.StringType()),
-                           T.StructField("status", T.StringType()),
-                           T.StructField("rows", T.LongType())])
-    return spark.createDataFrame(report, schema)
+    counts = dict(in_parallel(lambda name: (name, bronze[name].count()), bronze))
+    report = [("BRONZE", INGEST_NAMES.get(r["feed"], f"ingest_{r['feed']}"), r["status"],
+               counts.get(r["feed"], 0)) for r in feeds]
+    silver = silver_store.SilverStore(spark, f"{out_root}/silver", bronze, ledger)
+
+    def dimensions() -> dict[str, DataFrame]:
+        views = {n: source_view(bronze[n], FEEDS[n]) for n in ("query_history", "audit_log")}
+        return {"dim_compute": gold.dim_compute(silver.read("compute_history_build")),
+                "dim_workflow": gold.dim_workflow(silver.read("workflow_history_build")),
+                "dim_user": gold.dim_user(views["query_history"], views["audit_log"]),
+                "dim_sku": gold.dim_sku(silver.read("silver_billing_usage"))}
+
+    def build_gold() -> dict[str, int]:
+        def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            name, df = item
+            return name, sinks.store(df, f"{gold_root}/{name}").count()
+
+        facts = gold_store.refresh_facts(spark, silver.read, gold_root, silver.touched_days)
+        sizes = dict(facts.groupBy("fact").agg(F.sum("row_count")).collect())
+        return dict(in_parallel(write, dimensions().items())) | {
+            name: sizes.get(name, 0) for name in gold_store.FACTS}
+
+    stages: dict[str, Callable[[], dict[str, int]]] = {
+        "SILVER": lambda: silver.update_all(as_of), "METRICS": silver.update_run_metrics,
+        "GOLD": build_gold}
+    ok = all(r["status"] == "SUCCESS" for r in feeds)
+    for stage, build in stages.items():
+        rows, status = {}, "SKIPPED"
+        if ok:
+            try:
+                rows, status = build(), "SUCCESS"
+            except Exception:
+                log.exception("stage %s failed", stage)
+                ok, status = False, "FAILED"
+        report += [(stage, name, status, rows.get(name)) for name in STAGES[stage]]
+    return spark.createDataFrame(report, TARGET_SCHEMA)
 
 
 def cursor_maintenance_run(spark: SparkSession, ledger: LedgerStore, as_of=PERIOD_END,

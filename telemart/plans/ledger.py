@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemart.operators import cursors
 from telemart.plans.common import PERIOD_END
-from telemart.plans.jobs import LedgerStore
+from telemart.plans.ledger_store import LedgerStore
 from telemart.session import new_run_dir
 from telemart.sources.tables import Raw, read_table
 
@@ -59,7 +59,7 @@ def seed_cursors(spark: SparkSession, root: str, as_of=PERIOD_END,
                  out_root: str | None = None) -> DataFrame:
     """Seed a starting cursor for every (source, target, column) of the ledger into a stored
     ledger, appending only keys not yet seeded; returns the seed rows now stored."""
-    from telemart.plans.jobs import LedgerStore
+    from telemart.plans.ledger_store import LedgerStore
     from pyspark.sql import functions as F
     feeds = read_table(spark, root, "load_ledger")
     store = LedgerStore(spark, f"{out_root or new_run_dir(spark, 'ledger')}/ledger")

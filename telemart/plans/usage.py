@@ -23,7 +23,7 @@ def silver_billing_usage(spark: SparkSession, root: str, out_root: str | None =
     usage = common.silver_usage(Raw(spark, root)).select(*SILVER_USAGE_COLUMNS)
     path = f"{out_root or new_run_dir(spark, 'silver')}/billing_usage"
     if sinks.table_exists(spark, path):
-        changing = [c for c in usage.columns if c not in ("record_id", "usage_date")]
+        changing = [c for c in usage.columns if c != "record_id"]
         silver.upsert_table(spark, path, usage, ["record_id"], changing, "usage_date")
     else:
         sinks.overwrite(usage, path, ["usage_date"], reads_target=False)

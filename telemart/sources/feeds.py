@@ -17,12 +17,19 @@ from telemart.functions.keys import fingerprint
 from telemart.operators.cursors import EPOCH_START
 
 
+#: Late rows are looked for at most so many days behind a cursor.
+MAX_LOOKBACK_DAYS = 7
+#: The moment of a row's load, kept in bronze: later tables take up the rows that came since their own
+#: last run, however old the rows' own times are.
+LOADED_AT = "loaded_at"
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     """How one raw feed maps into bronze."""
     name: str                      # raw table name, also the bronze table name
     source_name: str               # the feed's name in the load ledger
-    cursor_col: str                # incremental cursor column (strictly greater than the cursor)
+    cursor_col: str | None         # incremental cursor column; a snapshot without times has none
     id_col: str                    # promoted record id
     renames: dict = field(default_factory=dict)   # source column -> raw_data field name
     casts: dict = field(default_factory=dict)     # raw_data field -> type
@@ -72,12 +79,14 @@ FEEDS = {
                           renames={"event_time": "timestamp", "response": "result"}),
 }
 
-# Optional feeds: loaded when their source exists, a successful no-op otherwise.
+# Feeds that not every platform delivers: loaded when their source exists.
 OPTIONAL_FEEDS = {
     "job_tasks": FeedSpec("job_tasks", "telemetry.workflow.job_tasks", "change_time", "task_key",
                           renames={"depends_on_task_keys": "depends_on"}, optional=True),
-    "flow_updates": FeedSpec("flow_updates", "telemetry.workflow.pipeline_updates", "start_time",
-                             "update_id", optional=True),
+    "pipeline_updates": FeedSpec("pipeline_updates", "telemetry.workflow.pipeline_updates",
+                                 "start_time", "update_id", optional=True),
+    "node_types": FeedSpec("node_types", "telemetry.compute.node_types", None, "node_type",
+                           has_workspace=False, optional=True),
     "warehouse_events": FeedSpec("warehouse_events", "telemetry.compute.warehouse_events",
                                  "event_time", "warehouse_id",
                                  nulls={"details": "map<string,string>"}, optional=True),
@@ -114,10 +123,11 @@ def bronze_envelope(source: DataFrame, spec: FeedSpec, as_of) -> DataFrame:
         price = F.coalesce(F.col("pricing.default"), F.lit(0)).cast(T.DecimalType(18, 6))
         payload = F.struct(*[payload[f] for f in _payload_names(source, spec)],
                            price.alias("list_price"))
-    lead = [spec.id_col] + (["workspace_id"] if spec.has_workspace else []) + [spec.cursor_col]
+    lead = [spec.id_col] + (["workspace_id"] if spec.has_workspace else []) + (
+        [spec.cursor_col] if spec.cursor_col else [])
     out = source.select(
         *lead,
-        F.to_date(spec.cursor_col).alias("load_date"),
+        F.to_date(spec.cursor_col or F.lit(as_of).cast("timestamp")).alias("load_date"),
         payload.alias("raw_data"),
         fingerprint(source).alias("record_hash"),
         F.lit(spec.name).alias("source_table"),
@@ -133,27 +143,33 @@ def _payload_names(source: DataFrame, spec: FeedSpec) -> list[str]:
 def incremental_scan(source: DataFrame, column: str, cursor, inclusive: bool = False) -> DataFrame:
     """Rows past the cursor (``>``, or ``>=`` when inclusive); NULL never passes. No cursor means
     the epoch start. The comparison is a typed literal, so it is pushed into the Parquet scan."""
-    c = F.lit(cursor if cursor is not None else EPOCH_START).cast("timestamp")
+    c = cursor if isinstance(cursor, Column) else F.lit(
+        cursor if cursor is not None else EPOCH_START).cast("timestamp")
     col = F.col(column)
     return source.where(col >= c if inclusive else col > c)
 
 
-def lookback_scan(source: DataFrame, column: str, cursor, loaded_hashes: DataFrame, spec: FeedSpec,
-                  as_of, days: int = 2) -> DataFrame:
-    """A late-data load: re-read from ``cursor - days`` (at most 7) and keep only rows whose hash
-    is not already loaded. Rows older than the lookback stay missed; that is the limit."""
-    days = max(0, min(int(days), 7))
-    start = F.lit(cursor if cursor is not None else EPOCH_START).cast("timestamp") - F.expr(
-        f"INTERVAL {days} DAYS")
-    window = source.where(F.col(column) >= start)
-    rows = bronze_envelope(window, spec, as_of)
-    return rows.join(loaded_hashes.select("record_hash"), "record_hash", "left_anti") \
-        .select(*rows.columns)
+def select_new(source: DataFrame, spec: FeedSpec, cursor, as_of, lookback_days: int = 0
+               ) -> DataFrame:
+    """The bronze rows a load considers, one per distinct content hash: those past the cursor or, with
+    a look-back, those from so many days before it on. A snapshot is considered whole."""
+    if spec.cursor_col:
+        source = incremental_scan(source, spec.cursor_col, load_start(cursor, lookback_days),
+                                  inclusive=lookback_days > 0)
+    return bronze_envelope(source, spec, as_of)
+
+
+def load_start(cursor, lookback_days: int = 0) -> Column:
+    """Where a load starts to read. Late rows older than the look-back stay out; that is its limit."""
+    if not 0 <= lookback_days <= MAX_LOOKBACK_DAYS:
+        raise ValueError(f"lookback_days must be 0 to {MAX_LOOKBACK_DAYS}, not {lookback_days}")
+    return F.lit(cursor if cursor is not None else EPOCH_START).cast("timestamp") - F.expr(
+        f"INTERVAL {lookback_days} DAYS")
 
 
-def select_new(source: DataFrame, spec: FeedSpec, cursor, as_of) -> DataFrame:
-    """The bronze rows a load appends: rows past the cursor, one per distinct content hash."""
-    return bronze_envelope(incremental_scan(source, spec.cursor_col, cursor), spec, as_of)
+def not_loaded(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The rows whose content hash the bronze rows lack."""
+    return rows.join(bronze.select("record_hash"), "record_hash", "left_anti").select(*rows.columns)
 
 
 def source_view(bronze: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -8,6 +8,8 @@ checkpoint instead of a half-written target.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,8 @@ RETENTION_DAYS = {
 
 
 PARTITION_DATE_COLUMNS = ("load_date", "start_date", "start_day", "usage_date", "event_date",
-                          "change_date")
+                          "change_date", "day")
+_setting = threading.Lock()
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
@@ -33,12 +36,13 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     known day columns are turned back into dates.
     """
     key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-    finally:
-        spark.conf.set(key, previous)
+    with _setting:  # loads of several tables may run at once
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "false")
+        try:
+            df = spark.read.option("mergeSchema", "true").parquet(path)
+        finally:
+            spark.conf.set(key, previous)
     dates = {c: F.col(c).cast("date") for c in PARTITION_DATE_COLUMNS
              if c in df.columns and dict(df.dtypes)[c] == "string"}
     return df.withColumns(dates) if dates else df
@@ -102,17 +106,21 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
     return read_known(df.sparkSession, path, df.schema)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in the frame (a rerun overwrites, never duplicates)."""
-    spark = df.sparkSession
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+                       expected: set[tuple] = frozenset()) -> None:
+    """Replace only the partitions present in the frame (a rerun overwrites, never duplicates).
+
+    Partitions in ``expected`` that the frame has no rows for are left with an empty file.
+    """
     staged = materialize(df)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        by_partition(staged, partition_by).write.mode("overwrite").partitionBy(
-            *partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    by_partition(staged, partition_by).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    if expected:
+        present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+        rows = df.sparkSession.createDataFrame([], staged.drop(*partition_by).schema)
+        for values in expected - present:
+            folder = "/".join(f"{c}={v}" for c, v in zip(partition_by, values, strict=True))
+            rows.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def truncate(spark: SparkSession, path: str, schema) -> None:

@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from telemart.operators import quality, reports
-from telemart.plans import jobs
+from telemart.plans import jobs, ledger_store
 from telemart.streaming import jobs as streams
 
 AUDIT = ("event_id string, workspace_id string, event_time timestamp, user_identity "
@@ -28,7 +28,7 @@ def test_unreadable_feed_fails_and_the_others_load(spark, data_dir, tmp_path):
     assert status["clusters"]["status"] == "FAILED"
     assert status["jobs"]["status"] == "SUCCESS" and status["jobs"]["rows_loaded"] > 0
     assert status["audit_log"]["status"] == "SUCCESS"  # not delivered, so nothing to load
-    ledger = jobs.LedgerStore(spark, f"{out}/ledger").read().where(
+    ledger = ledger_store.LedgerStore(spark, f"{out}/ledger").read().where(
         "target_table_name = 'bronze.clusters'").collect()
     assert [(r["processing_status"], r["watermark_value"]) for r in ledger] == [("FAILED", None)]
 

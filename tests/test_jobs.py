@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemart.functions.keys import fingerprint
 from telemart.operators import gold, silver
-from telemart.plans import jobs, streams, usage, workflows
+from telemart.plans import jobs, ledger_store, streams, usage, workflows
 from telemart.sources import sinks
 from telemart.sources.tables import Raw, read_table
 
@@ -26,7 +26,7 @@ def test_bronze_load_then_rerun_appends_nothing(spark, data_dir, tmp_path):
     assert first["billing_usage"]["rows_loaded"] == distinct
     second = {r["feed"]: r for r in jobs.bronze_load_all(spark, root, out).collect()}
     assert all(r["rows_loaded"] == 0 for r in second.values())
-    ledger = jobs.LedgerStore(spark, f"{out}/ledger").read()
+    ledger = ledger_store.LedgerStore(spark, f"{out}/ledger").read()
     ours = ledger.where(F.col("target_table_name") == "bronze.billing_usage").collect()
     assert len(ours) == 1 and ours[0]["watermark_value"] == first["billing_usage"]["cursor_value"]
 
