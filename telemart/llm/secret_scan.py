@@ -44,10 +44,10 @@ CLASSES = (
                    _UPPER + _LOWER + _DIGITS + "+/_-=", 24, 3.9),
 )
 #: Strings that match one of these as a whole are no secrets: numbers, plain words and paths of
-#: them, UUIDs and integrity digests.
+#: them, UUIDs and integrity digests. Possessive, so that the length of a path costs no stack.
 ALLOWED = (
     r"^[0-9]+$",
-    r"^[+/_-]*([A-Z]?[a-z]+|[A-Z]+)([+/_-]+([A-Z]?[a-z]+|[A-Z]+))*[+/_-]*$",
+    r"^[+/_-]*+(?:[A-Z]?[a-z]++|[A-Z]++)(?:[+/_-]++(?:[A-Z]?[a-z]++|[A-Z]++))*+[+/_-]*+$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^sha(256-([A-Za-z0-9+/_-]{43}=?|[0-9a-f]{64})|384-([A-Za-z0-9+/_-]{64}|[0-9a-f]{96})"
     r"|512-([A-Za-z0-9+/_-]{86}={0,2}|[0-9a-f]{128}))$",
