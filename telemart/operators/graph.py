@@ -112,3 +112,55 @@ def task_dependency_depth(tasks: DataFrame) -> DataFrame:
     return (out.join(run_depth, run)
             .select(*run, "task_key", F.col("depth").cast("int"),
                     F.col("run_depth").cast("int").alias("run_depth")))
+
+
+def run_critical_path(tasks: DataFrame) -> DataFrame:
+    """Per task of a job run: how long it took, the longest path of dependent tasks through it, the
+    run's longest path, and the slack between the two; a task without slack is critical.
+
+    The longest way up to a task and from it on are found together, level by level: a task is resolved
+    once all its neighbours on that side are. Runs whose graph has a cycle get NULL.
+    """
+    spark, run = tasks.sparkSession, ["workspace_id", "job_run_id"]
+    key = [*run, "onward", "task_key"]
+    nodes = _cut(tasks.groupBy(*run, "task_key").agg(
+        F.coalesce(F.max("duration_ms"), F.lit(0)).alias("task_ms")), spark, 0)
+    needs = tasks.select(*run, "task_key", F.explode("depends_on_task_keys").alias("needs")).join(
+        nodes.select(*run, F.col("task_key").alias("needs")), [*run, "needs"], "left_semi").distinct()
+    edges = _cut(needs.select(*run, F.lit(False).alias("onward"), F.col("needs").alias("from_key"),
+                              "task_key").union(needs.select(
+        *run, F.lit(True), "task_key", "needs")), spark, 0)
+    open_edges = edges.groupBy(*key).agg(F.count("*").alias("_need"))
+    state = nodes.withColumn("onward", F.explode(F.array(F.lit(False), F.lit(True)))).join(
+        open_edges, key, "left").select(*key, "task_ms", F.coalesce("_need", F.lit(0)).alias("_need"),
+                                        F.lit(0).cast("long").alias("_longest"))
+    state = _cut(state, spark, 0)
+    done = None
+    while True:
+        # The tasks resolved last pass their path on to their neighbours.
+        ready = state.where("_need = 0").select(*key, (F.col("_longest") + F.col("task_ms"))
+                                                .alias("path_ms"))
+        done = _cut(ready if done is None else done.unionByName(ready), spark, 0)
+        passed = ready.withColumnRenamed("task_key", "from_key").join(
+            edges, [*run, "onward", "from_key"]).groupBy(*key).agg(
+            F.count("*").alias("_met"), F.max("path_ms").alias("_path"))
+        waiting = state.where("_need > 0")
+        after = _cut(waiting.join(passed, key, "left").select(
+            *key, "task_ms", (F.col("_need") - F.coalesce("_met", F.lit(0))).alias("_need"),
+            F.greatest("_longest", "_path").alias("_longest")), spark, 0)
+        state = after
+        if after.where("_need = 0").isEmpty():
+            break
+    paths = done.groupBy(*run, "task_key").agg(F.sum("path_ms").alias("_both"),
+                                               F.count("*").alias("_sides"))
+    found = nodes.join(paths, [*run, "task_key"], "left").withColumn(
+        "path_ms", F.when(F.col("_sides") == 2, F.col("_both") - F.col("task_ms")))
+    whole = found.groupBy(*run).agg(F.max("path_ms").alias("_longest"),
+                                    F.count_if(F.col("path_ms").isNull()).alias("_cyclic"))
+    clear = F.col("_cyclic") == 0
+    return found.join(whole, run).select(
+        *run, "task_key", "task_ms",
+        F.when(clear, F.col("path_ms")).alias("path_ms"),
+        F.when(clear, F.col("_longest")).alias("run_path_ms"),
+        F.when(clear, F.col("_longest") - F.col("path_ms")).alias("slack_ms"),
+        F.when(clear, F.col("_longest") == F.col("path_ms")).alias("is_critical"))

@@ -131,19 +131,6 @@ def task_run_metrics(tasks: DataFrame, limit_ms: int = TASK_LIMIT_MS) -> DataFra
         "success", "failure", "reliability_score", "sla_met")
 
 
-def update_recent(runs: DataFrame, recomputed: DataFrame, keys: list[str], since_col: str,
-                  since) -> DataFrame:
-    """Rows processed at or after ``since`` take the recomputed metric columns; older rows keep
-    theirs. The row set is unchanged."""
-    metric_cols = [c for c in recomputed.columns if c not in keys]
-    r = recomputed.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in metric_cols])
-    j = runs.join(r, keys, "left")
-    recent = F.col(since_col) >= F.lit(since).cast("timestamp")
-    return j.withColumns({c: F.when(recent, F.col(f"_new_{c}")).otherwise(
-        F.col(c) if c in runs.columns else F.lit(None)) for c in metric_cols}) \
-        .drop(*[f"_new_{c}" for c in metric_cols])
-
-
 def run_duration_stats(runs: DataFrame, tasks: DataFrame) -> DataFrame:
     """Mean and sample variance of duration per job and per (job, task key)."""
     def stats():

@@ -129,10 +129,16 @@ def usage_reasons() -> Column:
 def quarantine_usage(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined rows with reasons, clean rows). Every input row lands in exactly one."""
     tagged = usage.withColumn("reasons", usage_reasons())
-    bad = tagged.where(F.size("reasons") > 0).select(
-        "record_id", "sku_name", "usage_quantity", "usage_date", "ingestion_date", "reasons")
     clean = tagged.where(F.size("reasons") == 0).drop("reasons")
-    return bad, clean
+    return tagged.where(F.size("reasons") > 0), clean
+
+
+def repaired_usage(usage: DataFrame) -> DataFrame:
+    """Usage rows whose SKU has no white space at its ends and capital letters only. Nothing else is
+    guessed at."""
+    sku = F.regexp_replace("sku_name", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return usage.withColumn("sku_name", F.translate(sku, "abcdefghijklmnopqrstuvwxyz",
+                                                    "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 
 
 def filter_by_workspace(df: DataFrame, access: DataFrame, user: str) -> DataFrame:

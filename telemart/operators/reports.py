@@ -204,13 +204,73 @@ def approx_distinct_users(audit: DataFrame, log_registers: int = 14) -> DataFram
                  F.count(F.lit(1)).alias("event_count")))
 
 
-def warehouse_uptime(activity: DataFrame, as_of) -> DataFrame:
-    """Time per warehouse and state from state events (``warehouse_id, workspace_id, state,
-    event_time``): each state lasts until the warehouse's next event, the last one until as_of."""
-    w = Window.partitionBy("workspace_id", "warehouse_id").orderBy("event_time", "state")
-    nxt = F.coalesce(F.lead("event_time").over(w), F.lit(as_of).cast("timestamp"))
-    spans = activity.where(F.col("event_time") <= F.lit(as_of).cast("timestamp")).withColumn(
-        "_secs", (F.unix_micros(nxt) - F.unix_micros("event_time")) / F.lit(1e6))
-    return (spans.groupBy("workspace_id", "warehouse_id", "state")
-            .agg(F.sum("_secs").alias("seconds"), F.count(F.lit(1)).alias("intervals"))
-            .withColumn("hours", F.col("seconds") / F.lit(3600.0)))
+def rightsize_clusters(samples: DataFrame, clusters: DataFrame, node_types: DataFrame) -> DataFrame:
+    """Per cluster, the smallest node type that would have carried its workers' peak load.
+
+    A type fits if it has the current type's number of GPUs and at least the cores and memory that were
+    in use at the peak. The smallest has the fewest cores, then the least memory, then the first name.
+    Without readings, a listed current type or a fitting type there is no recommendation.
+    """
+    key = ["workspace_id", "cluster_id"]
+
+    def peak(value: Column) -> Column:
+        return F.when(F.max(value) > 100, 100.0).otherwise(F.max(value))
+
+    load = samples.where(~F.col("driver")).groupBy(*key).agg(
+        F.round(peak(F.col("cpu_user_percent") + F.col("cpu_system_percent")), 2)
+        .alias("peak_cpu_percent"),
+        peak(F.col("mem_used_percent")).alias("peak_mem_percent"))
+    current = clusters.groupBy(*key).agg(F.max(F.struct("change_time", "worker_node_type")).alias(
+        "_last")).select(*key, F.col("_last.worker_node_type").alias("current_type"))
+    listed = node_types.groupBy("node_type").agg(F.max(F.struct(
+        "core_count", "memory_mb", F.coalesce("gpu_count", F.lit(0)).alias("gpu_count"))).alias("_t"))
+    # The catalogue is short: each cluster sees the types with its number of GPUs, smallest first.
+    choices = listed.groupBy(F.col("_t.gpu_count").alias("gpu_count")).agg(F.sort_array(F.collect_list(
+        F.struct("_t.core_count", "_t.memory_mb", "node_type"))).alias("_choices"))
+    own = listed.select(F.col("node_type").alias("current_type"), "_t.*")
+    cores = F.col("core_count") * F.col("peak_cpu_percent") / 100
+    memory = F.col("memory_mb") * F.col("peak_mem_percent") / 100
+    best = F.get(F.filter("_choices", lambda t: (t["core_count"] >= cores)
+                          & (t["memory_mb"] >= memory)), F.lit(0))
+    return load.join(current, key, "left").join(own, "current_type", "left").join(
+        choices, "gpu_count", "left").withColumn("_best", best).select(
+        *key, "current_type", "peak_cpu_percent", "peak_mem_percent",
+        F.col("_best.node_type").alias("recommended_type"),
+        (F.col("core_count") - F.col("_best.core_count")).alias("saved_cores"))
+
+
+def flow_performance_report(updates: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per declarative flow: success rate, mean duration and cost of its updates, and what of the cost
+    went into failed ones. ``updates`` has one row per update, ``priced`` the usage records with cost."""
+    cost = priced.groupBy("workspace_id", F.col("usage_metadata").getItem("dlt_update_id").alias(
+        "update_id")).agg(F.sum("total_cost").alias("_cost"))
+    state = F.col("result_state")
+    ok, bad = F.count_if(state == "COMPLETED"), F.count_if(state == "FAILED")
+    total = F.coalesce(F.sum("_cost"), F.lit(0)).cast(COST)
+    return updates.join(cost, ["workspace_id", "update_id"], "left").groupBy(
+        "workspace_id", "pipeline_id").agg(
+        F.count("*").alias("update_count"), bad.alias("failed_count"),
+        F.when(ok + bad > 0, ok / (ok + bad)).alias("success_rate"),
+        F.avg((F.unix_micros("end_time") - F.unix_micros("start_time")) / 1000).alias(
+            "avg_duration_ms"),
+        total.alias("total_cost"),
+        F.coalesce(F.sum(F.when(state == "FAILED", F.col("_cost"))), F.lit(0)).cast(COST).alias(
+            "failed_cost"),
+        F.when(ok > 0, total.cast("double") / ok).alias("cost_per_success"))
+
+
+def query_shape_report(queries: DataFrame, masked: Column) -> DataFrame:
+    """Time and data of all statements that differ only in literals, case or spacing. ``masked`` is the
+    statement with its literals masked."""
+    shape = F.trim(F.regexp_replace(F.lower(masked), r"[ \t\r\n]+", " "))
+
+    def total(column: str, name: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).alias(name)
+
+    return queries.where(F.col("statement_text").isNotNull()).groupBy(shape.alias("query_shape")).agg(
+        F.count("*").alias("statement_count"),
+        F.count_if(F.col("execution_status") == "FAILED").alias("failed_count"),
+        F.count_distinct("executed_by").alias("user_count"),
+        total("total_duration_ms", "total_duration_ms"), total("read_bytes", "read_bytes"),
+        total("spilled_local_bytes", "spill_bytes"),
+        F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemart.operators import gold, reports
+from telemart.operators import gold, reports, sequences
 from telemart.plans import common
 from telemart.sources.tables import Raw
 
@@ -25,6 +25,11 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.user_activity(common.silver_audit(Raw(spark, root)))
 
 
+def access_after_denial(spark: SparkSession, root: str) -> DataFrame:
+    """Identities that were denied a resource and reached it within a day after a permission change."""
+    return sequences.access_after_denial(common.silver_audit(Raw(spark, root)), reports.identity_key())
+
+
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct identities per workspace and day."""
     return reports.approx_distinct_users(common.silver_audit(Raw(spark, root)))

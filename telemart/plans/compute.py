@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemart.operators import gold, reports, tagging
+from telemart.operators import gold, reports, sequences, tagging
 from telemart.plans import common
 from telemart.session import new_run_dir
 from telemart.sources import sinks
@@ -70,6 +70,17 @@ def resource_efficiency(spark: SparkSession, root: str) -> DataFrame:
     return reports.resource_efficiency(common.silver_nodes(raw), common.dim_compute(raw))
 
 
+def rightsize_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Per cluster, the smallest node type that would have carried its workers' peak load."""
+    raw = Raw(spark, root)
+    return reports.rightsize_clusters(common.silver_nodes(raw), raw.clusters, raw.node_types)
+
+
+def warehouse_uptime(spark: SparkSession, root: str, as_of=common.PERIOD_END) -> DataFrame:
+    """Time each SQL warehouse spent in each state up to ``as_of``."""
+    return sequences.warehouse_uptime(Raw(spark, root).optional("warehouse_events"), as_of)
+
+
 # Reference SQL (DuckDB, raw tables as views) for node usage.
 
 SILVER_NODE_USAGE_SQL = """

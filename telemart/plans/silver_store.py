@@ -26,6 +26,8 @@ from telemart.sources.feeds import FEEDS, LOADED_AT, source_view
 Views = dict[str, DataFrame]
 #: Partition column of tables without a natural day, and the number of its values.
 KEY_GROUP, KEY_GROUPS = "key_group", 16
+#: When a stored run was last built from bronze.
+PROCESSED_AT = "processed_at"
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ def _one(feed: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[Views]
 
 
 def _runs(views: Views) -> DataFrame:
-    return metrics.with_open_metrics(silver.silver_workflow_runs(views["job_run_timeline"]))
+    return metrics.with_open_metrics(silver.silver_workflow_runs(views["job_run_timeline"])).withColumn(
+        PROCESSED_AT, F.lit(None).cast("timestamp"))
 
 
 def _compute(views: Views) -> DataFrame:
@@ -118,6 +121,10 @@ class SilverStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _stamped(self, rows: DataFrame, as_of) -> DataFrame:
+        return rows.withColumn(PROCESSED_AT, F.lit(as_of).cast("timestamp")) if (
+            PROCESSED_AT in rows.columns) else rows
+
     def read(self, name: str) -> DataFrame:
         """The stored table without the column that only groups its files."""
         return sinks.read_known(self.spark, self.path(name), self.schemas[name]).drop(KEY_GROUP)
@@ -154,12 +161,14 @@ class SilverStore:
                 F.col(LOADED_AT) > F.lit(known[feed]))
 
         if not exists:
-            rows = table.frame(self._views(table, lambda feed, df: df.where(upto(feed))))
+            rows = self._stamped(
+                table.frame(self._views(table, lambda feed, df: df.where(upto(feed)))), as_of)
             sinks.overwrite(rows, self.path(table.name), [table.partition], reads_target=False)
             written = None
         else:
             new = {feed: self.bronze[feed].where(is_new(feed)) for feed in table.feeds}
-            written = self._merge_usage(new) if table is USAGE else self._replace_keys(table, new, upto)
+            written = self._merge_usage(new) if table is USAGE else self._replace_keys(
+                table, new, upto, as_of)
         self._advance(table, known, latest, as_of)
         return written
 
@@ -176,7 +185,7 @@ class SilverStore:
         return silver.upsert_table(self.spark, self.path(USAGE.name), batch, list(USAGE.keys),
                                    USAGE_UPDATES, USAGE.partition)
 
-    def _replace_keys(self, table: SilverTable, new: dict[str, DataFrame], upto) -> set:
+    def _replace_keys(self, table: SilverTable, new: dict[str, DataFrame], upto, as_of) -> set:
         keys, path = list(table.keys), self.path(table.name)
         views = {feed: source_view(df, FEEDS[feed]) for feed, df in new.items()}
         touched = sinks.materialize(table.frame(views).select(*keys).distinct())
@@ -195,8 +204,8 @@ class SilverStore:
             return df.where((F.col("load_date") >= F.lit(since)) & upto(feed)).join(
                 some, functools.reduce(operator.and_, match), "left_semi")
 
-        rebuilt = sinks.materialize(table.frame(self._views(table, of_touched)).join(
-            touched, keys, "left_semi").select(*self.schemas[table.name].names))
+        rebuilt = sinks.materialize(self._stamped(table.frame(self._views(table, of_touched)).join(
+            touched, keys, "left_semi"), as_of).select(*self.schemas[table.name].names))
         values = set(old) | {v for (v,) in rebuilt.select(table.partition).distinct().collect()}
         kept = stored.where(F.col(table.partition).isin(list(values))).join(touched, keys, "left_anti")
         sinks.replace_partitions(kept.select(*rebuilt.columns).union(rebuilt), path,
@@ -237,5 +246,16 @@ def recompute_metrics(store: SilverStore, some: DataFrame) -> int:
     days = [day for (day,) in renewed.select("start_date").distinct().collect()]
     if days:
         kept = runs.where(F.col("start_date").isin(days)).join(renewed, keys, "left_anti")
-        sinks.replace_partitions(kept.union(renewed), store.path(name), ["start_date"])
+        sinks.replace_partitions(kept.select(*runs.columns).union(renewed), store.path(name),
+                                 ["start_date"])
     return store.read(name).count()
+
+
+def recompute_recent_metrics(store: SilverStore, as_of, days: int = 1) -> DataFrame:
+    """Computes the metrics of the runs that silver took up in the last ``days`` days anew; older rows
+    stay untouched. Returns the stored runs with their metrics."""
+    since = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {days} DAYS")
+    runs = store.read("silver_workflow_runs")
+    recompute_metrics(store, runs.where(F.col(PROCESSED_AT) > since))
+    return store.read("silver_workflow_runs").select("workspace_id", "run_id", PROCESSED_AT,
+                                                     *metrics.METRICS)

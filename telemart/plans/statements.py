@@ -64,6 +64,12 @@ def mask_sensitive_queries(spark: SparkSession, root: str) -> DataFrame:
                     .alias("statement_text_masked"))
 
 
+def query_shape_report(spark: SparkSession, root: str) -> DataFrame:
+    """Time and data that each shape of SQL statement consumes."""
+    return reports.query_shape_report(common.silver_queries(Raw(spark, root)),
+                                      quality.mask_sql_literals(F.col("statement_text")))
+
+
 # Reference SQL (DuckDB, raw tables as views) for the statement queries.
 
 SILVER_QUERY_HISTORY_SQL = """

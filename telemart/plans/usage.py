@@ -84,10 +84,60 @@ def bridge_workflow_compute(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Splits raw usage into a quarantine table (rows failing validation, with their reasons) and a
     table of clean rows; returns the quarantine."""
+    return split_usage(spark, root, out_root or new_run_dir(spark, "validated")).select(
+        "record_id", "sku_name", "usage_quantity", "usage_date", "ingestion_date", "reasons")
+
+
+def split_usage(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Writes ``billing_usage`` and ``billing_usage_quarantine`` under the folder and returns the latter.
+    Each quarantined row gets an id of its own, since records may occur several times."""
     bad, clean = quality.quarantine_usage(Raw(spark, root).billing_usage)
+    sinks.store(clean.withColumn(QUARANTINE_ID, F.lit(None).cast("string")), f"{folder}/billing_usage")
+    return sinks.store(bad.withColumn(QUARANTINE_ID, F.expr("uuid()")),
+                       f"{folder}/billing_usage_quarantine", ["usage_date"])
+
+
+QUARANTINE_ID = "quarantine_id"
+
+
+def release_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Repairs the quarantined rows under the folder, checks them again and moves those that now pass
+    to the clean rows. Returns one row for each quarantined row and what became of it.
+
+    Released rows keep their quarantine id. Where a run broke off between the two writes, the next one
+    finds them among the clean rows and only takes them out of the quarantine.
+    """
+    clean_path, path = f"{folder}/billing_usage", f"{folder}/billing_usage_quarantine"
+    stored = sinks.read_evolving(spark, path)
+    checked = sinks.materialize(quality.repaired_usage(stored).withColumn(
+        "remaining_reasons", quality.usage_reasons()).withColumn(
+        "released", F.size("remaining_reasons") == 0))
+    clean = sinks.read_evolving(spark, clean_path)
+    arrived = clean.where(F.col(QUARANTINE_ID).isNotNull()).select(QUARANTINE_ID)
+    released = checked.where("released")
+    new = sinks.materialize(released.join(arrived, QUARANTINE_ID, "left_anti"))
+    if not new.isEmpty():
+        sinks.append(new.select(*clean.columns), clean_path)
+    days = {(day,) for (day,) in released.select("usage_date").distinct().collect()}
+    if days:
+        left = stored.where(F.col("usage_date").isin([day for (day,) in days])).join(
+            released.select(QUARANTINE_ID), QUARANTINE_ID, "left_anti")
+        sinks.replace_partitions(left.select(*stored.columns), path, ["usage_date"], days)
+    return checked.select("record_id", "sku_name", "reasons", "remaining_reasons", "released")
+
+
+def reprocess_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Releases repaired usage rows from the quarantine, which is first built if there is none."""
     folder = out_root or new_run_dir(spark, "validated")
-    sinks.store(clean, f"{folder}/billing_usage")
-    return sinks.store(bad, f"{folder}/billing_usage_quarantine")
+    if not sinks.table_exists(spark, f"{folder}/billing_usage_quarantine"):
+        split_usage(spark, root, folder)
+    return release_repaired(spark, folder)
+
+
+def flow_performance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per declarative flow: success rate, duration and cost of its updates."""
+    raw = Raw(spark, root)
+    return reports.flow_performance_report(common.silver_flow_updates(raw), common.priced_usage(raw))
 
 
 def idle_cluster_cost(spark: SparkSession, root: str) -> DataFrame:

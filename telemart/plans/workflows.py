@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.operators import enrich, gold, graph, history, metrics, reports, staging
+from telemart.operators import (enrich, gold, graph, history, metrics, reports, sequences,
+                                staging)
 from telemart.plans import common
 from telemart.session import new_run_dir
 from telemart.sources import sinks
@@ -117,6 +118,21 @@ def task_dependency_depth(spark: SparkSession, root: str) -> DataFrame:
     return graph.task_dependency_depth(common.silver_tasks(Raw(spark, root)))
 
 
+def run_critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """The tasks that set each job run's length, and the slack of all others."""
+    return graph.run_critical_path(common.silver_tasks(Raw(spark, root)))
+
+
+def job_recovery_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's outages and how long it took to recover."""
+    return sequences.job_recovery_times(common.silver_runs(Raw(spark, root)))
+
+
+def run_slowdowns(spark: SparkSession, root: str, n: int = 20, multiple: float = 2.0) -> DataFrame:
+    """Runs that took far longer than the job's runs before them."""
+    return sequences.run_slowdowns(common.silver_runs(Raw(spark, root)), n, multiple)
+
+
 def run_lineage_root(spark: SparkSession, root: str) -> DataFrame:
     """Root run and hop count by following parent links."""
     return graph.run_lineage_root(common.silver_runs(Raw(spark, root)))

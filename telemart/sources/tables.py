@@ -35,6 +35,8 @@ OPTIONAL_TABLES = {
     "pipeline_updates": "workspace_id string, pipeline_id string, update_id string, "
                         "start_time timestamp, end_time timestamp, result_state string, "
                         "trigger_type string, update_type string, performance_target string",
+    "warehouse_events": "workspace_id string, warehouse_id string, event_type string, "
+                        "event_time timestamp, cluster_count int",
 }
 
 
