@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemart.llm.rows import tabled, with_running_total
+from telemart.llm.rows import (pack, pack_sorted, tabled, unpack, unpack_sorted,
+                                with_running_total)
 
 LEAST = 10
 MOST_WORDS = 3
@@ -43,24 +44,6 @@ FAN_IN = 32
 COUNTS = "part int, block long, keys binary, n binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers as all their lowest bytes, then all their second ones and so on. Most high bytes are
-    zero, so Spark's compression shrinks such columns well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
-
-
-def _pack_sorted(values: np.ndarray) -> bytes:
-    return _pack(np.diff(values, prepend=0))
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed))
-
-
 def _parts_of(text: bytes) -> Iterator[bytes]:
     """The text, cut at breaks into parts of at most ``BLOCK`` bytes where it has them."""
     at = 0
@@ -102,7 +85,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([0, len(n)], pa.int32()), found.dictionary.cast(pa.string()))
         return pa.RecordBatch.from_arrays(
             [pa.array([lang]), pa.array([number]), words, pa.array([n], pa.list_(pa.int64())),
-             pa.array([_pack(codes)])], ["lang", "block", "words", "n", "codes"])
+             pa.array([pack(codes)])], ["lang", "block", "words", "n", "codes"])
 
     for batch in batches:
         for lang, whole in zip(*batch.columns, strict=True):
@@ -119,17 +102,17 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_ids(words: pa.Table, block: pa.Table) -> pa.Table:
     """``(at, id)`` of a block's words and the block -> its text as ids from 1 on, 0 for breaks and rare
     words. Single words are the first units."""
-    codes = _unpack(block["codes"][0].as_py())
+    codes = unpack(block["codes"][0].as_py())
     ids = np.zeros(codes.max(initial=-1) + 1, np.int64)
     ids[words["at"].to_numpy()] = words["id"].to_numpy() + 1
-    return pa.table({"block": block["block"], "words": [_pack(ids[codes])],
+    return pa.table({"block": block["block"], "words": [pack(ids[codes])],
                      "units": pa.nulls(1, pa.binary())})
 
 
 def _word_and_unit_ids(words: bytes, units: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a block's words and units by place, -1 where there is none."""
-    own = _unpack(words) - 1
-    return own, own if units is None else _unpack(units) - 1
+    own = unpack(words) - 1
+    return own, own if units is None else unpack(units) - 1
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray, width: int
@@ -170,8 +153,8 @@ def _count_blocks(length: int, width: int, parts: int):
                 part = (tile * 2_654_435_761 >> 12) % parts
                 order = np.lexsort((keys, part))
                 own, since = np.unique(part[order], return_index=True)
-                split = [[pack(x) for x in np.split(v[order], since[1:])]
-                         for v, pack in ((keys, _pack_sorted), (n, _pack))]
+                split = [[packed(x) for x in np.split(v[order], since[1:])]
+                         for v, packed in ((keys, pack_sorted), (n, pack))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own, pa.int32()), pa.array(np.full(len(own), block)),
                      *(pa.array(x[:len(own)], pa.binary()) for x in split)],
@@ -180,12 +163,12 @@ def _count_blocks(length: int, width: int, parts: int):
     return run
 
 
-def _joined(column: pa.ChunkedArray, unpack=_unpack_sorted) -> np.ndarray:
+def _joined(column: pa.ChunkedArray, unpack=unpack_sorted) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py()) for x in column)])
 
 
 def _sum_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, n = _joined(table["keys"]), _joined(table["n"], _unpack)
+    keys, n = _joined(table["keys"]), _joined(table["n"], unpack)
     order = np.argsort(keys, kind="stable")
     keys, n = keys[order], n[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
@@ -195,7 +178,7 @@ def _sum_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _merge(group: tuple, table: pa.Table) -> pa.Table:
     keys, n = _sum_keys(table)
     return pa.table({"part": pa.array([group[0].as_py()], pa.int32()), "block": [group[1].as_py()],
-                     "keys": [_pack_sorted(keys)], "n": [_pack(n)]})
+                     "keys": [pack_sorted(keys)], "n": [pack(n)]})
 
 
 def _frequent(counts: DataFrame, blocks: int, least: int) -> DataFrame:
@@ -239,8 +222,8 @@ def _with_units(sequences: DataFrame, counts: DataFrame, found: DataFrame, lengt
         keys, ids = known["key"].to_numpy()[order], known["id"].to_numpy()[order]
         rows = []
         for one in asks["keys"].to_pylist():
-            own = np.isin(keys, _unpack_sorted(one), assume_unique=True)
-            rows.append((_pack_sorted(keys[own]), _pack(ids[own])))
+            own = np.isin(keys, unpack_sorted(one), assume_unique=True)
+            rows.append((pack_sorted(keys[own]), pack(ids[own])))
         own_keys, own_ids = zip(*rows, strict=True) if rows else ([], [])
         return pa.table({"block": asks["block"], "keys": pa.array(own_keys, pa.binary()),
                          "ids": pa.array(own_ids, pa.binary())})
@@ -249,7 +232,7 @@ def _with_units(sequences: DataFrame, counts: DataFrame, found: DataFrame, lengt
         answer, "block long, keys binary, ids binary")
 
     def replace(rows: pa.Table, block: pa.Table) -> pa.Table:
-        keys, ids = _joined(rows["keys"]), _joined(rows["ids"], _unpack)
+        keys, ids = _joined(rows["keys"]), _joined(rows["ids"], unpack)
         order = np.argsort(keys)
         keys, ids = np.append(keys[order], -1), np.append(ids[order], -1)
         words, units = _word_and_unit_ids(block["words"][0].as_py(), block["units"][0].as_py())
@@ -259,7 +242,7 @@ def _with_units(sequences: DataFrame, counts: DataFrame, found: DataFrame, lengt
         at = np.searchsorted(keys[:-1], key)
         new = np.zeros(len(words), np.int64)
         new[:last] = np.where(keys[at] == key, ids[at] + 1, 0)
-        return pa.table({"block": block["block"], "words": block["words"], "units": [_pack(new)]})
+        return pa.table({"block": block["block"], "words": block["words"], "units": [pack(new)]})
 
     return answered.groupBy("block").cogroup(sequences.groupBy("block")).applyInArrow(
         replace, "block long, words binary, units binary")

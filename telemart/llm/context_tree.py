@@ -10,6 +10,7 @@ block gives its distinct grams (a byte and its context), dealt out by the neares
 of context, so that a task has whole branches. Only the contexts of up to ``SPLIT`` bytes, of which
 there are few in any corpus, go to every task. The probabilities then return to the blocks that asked
 for them. A context that the corpus lacks is coded like the longest part of it that the corpus has.
+Words are counted and looked up in the same way, by the blocks' distinct words.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemart.llm.rows import ROW, lower_ascii, numbered, stored, tabled, whole_text
+from telemart.llm.line_dedup import word_blocks
+from telemart.llm.rows import (ROW, numbered, pack, pack_sorted, tabled, unpack, unpack_sorted,
+                                whole_text)
 
 DEPTH = 5
 #: Contexts up to this length are known to all tasks.
@@ -34,16 +38,22 @@ BLOCK = 1 << 21
 #: Bytes of text in a block, and for each task that holds branches, on average.
 TEXT_BLOCK = 1 << 24
 COUNTS = "part int, block long, grams binary, n binary"
-#: Words above this share of all words are looked up in every task, the others by a join.
-FREQUENT_SHARE = 2.0 ** -15
+#: Bits of a word's hash that stand for it.
+WORD_BITS = np.uint64((1 << 62) - 1)
 
 
-def _grams(texts: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(text number, word)`` arrays; words are hashes without regard to the case of A-Z."""
+    for owner, _, word in word_blocks(pc.ascii_lower(texts)):
+        yield owner, (word & WORD_BITS).astype(np.int64)
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(text number, gram)`` arrays of up to about ``BLOCK`` bytes. A gram holds a byte in its
     lowest eight bits and the ``DEPTH`` bytes before it above, the nearest one lowest."""
     owners, grams, size = [], [], 0
     for number, text in enumerate(texts):
-        data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+        data = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
         data = np.concatenate([np.zeros(DEPTH, np.uint8), data, np.full(1, END, np.uint8)])
         for start in range(0, len(data) - DEPTH, BLOCK):
             part = data[start:start + BLOCK + DEPTH].astype(np.int64)
@@ -64,15 +74,16 @@ def _in_parts(block: int, grams: np.ndarray, n: np.ndarray, parts: int) -> pa.Re
     part = (nearest * 2654435761 >> 12) % parts
     order = np.argsort(part, kind="stable")
     own, starts = np.unique(part[order], return_index=True)
-    split = [[x.tobytes() for x in np.split(values[order], starts[1:])] for values in (grams, n)]
+    split = [[packed(x) for x in np.split(values[order], starts[1:])]
+             for values, packed in ((grams, pack_sorted), (n, pack))]
     return pa.RecordBatch.from_arrays(
         [pa.array(own, pa.int32()), pa.array(np.full(len(own), block), pa.int64()),
          *(pa.array(x, pa.binary()) for x in split)], ["part", "block", "grams", "n"])
 
 
-def _count_grams(parts: int):
-    """``(block, learns, text)`` -> the distinct grams of each block, and how often the texts that
-    ``learns`` selects have them."""
+def _count(keys_of, parts: int):
+    """``(block, learns, text)`` -> the distinct grams or words of each block, and how often the texts
+    that ``learns`` selects have them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, keys, counts = None, np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
@@ -84,7 +95,7 @@ def _count_grams(parts: int):
                     if block is not None:
                         yield _in_parts(block, keys, counts, parts)
                     block, keys, counts = blocks[start], keys[:0], counts[:0]
-                for owners, grams in _grams(batch.column(2).slice(start, end - start).to_pylist()):
+                for owners, grams in keys_of(batch.column(2).slice(start, end - start)):
                     new, n = np.unique(grams << 1 | learns[start:end][owners], return_counts=True)
                     keys, where = np.unique(np.concatenate([keys, new >> 1]), return_inverse=True)
                     counts = np.bincount(where, np.concatenate([counts, n * (new & 1)])).astype(
@@ -175,7 +186,8 @@ def _branches(grams: np.ndarray, n: np.ndarray):
 
 def _part(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct grams of a part, their counts, and where each block's grams are among them."""
-    grams, n = (np.frombuffer(b"".join(rows[c].to_pylist()), np.int64) for c in ("grams", "n"))
+    grams, n = (np.concatenate([unpacked(x.as_py()) for x in rows[c]])
+                for c, unpacked in (("grams", unpack_sorted), ("n", unpack)))
     distinct, where = np.unique(grams, return_inverse=True)
     return distinct, np.bincount(where, n).astype(np.int64), where
 
@@ -186,7 +198,14 @@ def _sum_branches(rows: pa.Table) -> pa.Table:
     return pa.table([np.concatenate(x) for x in sums], ["key", "zeros", "ones", "deeper"])
 
 
-def _score_grams(trunk):
+def _by_block(rows: pa.Table, values: np.ndarray, kind: str) -> pa.Table:
+    """The rows with the values of their grams or words in place of the counts."""
+    ends = np.cumsum([len(x.as_py()) // 8 for x in rows["grams"]])
+    split = pa.array([x.tobytes() for x in np.split(values.astype(kind), ends[:-1])], pa.binary())
+    return pa.table([rows["block"], rows["grams"], split], ["block", "grams", "logs"])
+
+
+def _score_grams(trunk, kind: str):
     """``trunk`` has the keys of depth ``SPLIT`` and their values from :meth:`Nodes.mix`."""
     def run(rows: pa.Table) -> pa.Table:
         key, *values = trunk.value
@@ -199,16 +218,14 @@ def _score_grams(trunk):
                 state = own.mix(*(x[place] for x in state))
             one = state[2][leaf]
             logs += np.log10(np.where(bit, one, 1 - one))
-        ends = np.cumsum([len(x) // 8 for x in rows["grams"].to_pylist()])
-        split = pa.array([x.tobytes() for x in np.split(logs[where], ends[:-1])], pa.binary())
-        return pa.table([rows["block"], rows["grams"], split], ["block", "grams", "logs"])
+        return _by_block(rows, logs[where], kind)
 
     return run
 
 
-def gram_scores(counts: DataFrame) -> DataFrame:
+def gram_scores(counts: DataFrame, kind: str = "<f4") -> DataFrame:
     """Rows of ``COUNTS`` -> ``block``, ``grams`` and ``logs``, log10 of each gram's last byte given
-    the bytes before it."""
+    the bytes before it, as numbers of the given kind."""
     sums = counts.groupBy("part").applyInArrow(
         _sum_branches, "key long, zeros long, ones long, deeper double").groupBy("key").agg(
         *[F.sum(c).alias(c) for c in ("zeros", "ones", "deeper")]).toArrow().sort_by("key")
@@ -218,7 +235,7 @@ def gram_scores(counts: DataFrame) -> DataFrame:
         state = own.mix(*(x[place] for x in state))
     trunk = counts.sparkSession.sparkContext.broadcast((nodes[0].key, *state))
     return counts.groupBy("part").applyInArrow(
-        _score_grams(trunk), "block long, grams binary, logs binary")
+        _score_grams(trunk, kind), "block long, grams binary, logs binary")
 
 
 @dataclass
@@ -233,29 +250,48 @@ class ContextTree:
         distinct, where = np.unique(grams, return_inverse=True)
         asked = pa.Table.from_batches([_in_parts(-1, distinct, distinct * 0, self.parts)])
         rows = self.counts.sparkSession.createDataFrame(asked, COUNTS)
-        found = gram_scores(self.counts.union(rows)).where("block = -1").toArrow()
-        keys, logs = _joined(found)
+        found = gram_scores(self.counts.union(rows), "<f8").where("block = -1").toArrow()
+        keys, logs = _joined(found, "<f8")
         return logs[np.searchsorted(keys, distinct)][where]
 
 
-def _joined(scored: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted grams of a block and their scores."""
-    keys = np.frombuffer(b"".join(scored["grams"].to_pylist()), np.int64)
+def _joined(scored: pa.Table, kind: str = "<f4") -> tuple[np.ndarray, np.ndarray]:
+    """Sorted grams or words of a block and their scores."""
+    keys = np.concatenate([np.zeros(0, np.int64), *(unpack_sorted(x.as_py()) for x in scored["grams"])])
     order = np.argsort(keys)
-    return keys[order], np.frombuffer(b"".join(scored["logs"].to_pylist()), np.float64)[order]
+    logs = np.frombuffer(b"".join(x.as_py() for x in scored["logs"]), kind)
+    return keys[order], logs[order].astype(np.float64)
+
+
+def word_scores(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """Rows of ``COUNTS`` of words -> ``block``, ``grams`` and ``logs``, log10 of each word's count plus
+    one, which is 0 for unknown words; all known words and the distinct ones."""
+    def total(rows: pa.Table) -> pa.Table:
+        n = _part(rows)[1]
+        return pa.table({"seen": [int(n.sum())], "distinct": [int((n > 0).sum())]})
+
+    def look_up(rows: pa.Table) -> pa.Table:
+        _, n, where = _part(rows)
+        return _by_block(rows, np.log10(n + 1.0)[where], "<f8")
+
+    seen, distinct = counts.groupBy("part").applyInArrow(total, "seen long, distinct long").agg(
+        F.sum("seen"), F.sum("distinct")).first()
+    return counts.groupBy("part").applyInArrow(
+        look_up, "block long, grams binary, logs binary"), seen or 0, distinct or 0
 
 
 def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
-    """Numbered texts with their ``block``, and the number of parts for the grams of all."""
+    """Numbered texts with their ``block``, and the number of parts for the grams of all. Blocks never
+    cross files, whose rows are numbered far apart."""
     rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
     each = max(1, TEXT_BLOCK * rows // (size or 1))
     parts = max(12, -(-(size or 0) // TEXT_BLOCK))
     return texts.withColumn("block", F.expr(f"{ROW} div {each}")), parts
 
 
-def _counted(texts: DataFrame, parts: int) -> ContextTree:
+def _counted(texts: DataFrame, parts: int, keys_of=_grams) -> ContextTree:
     return ContextTree(tabled(texts.select("block", "learns", "text").mapInArrow(
-        _count_grams(parts), COUNTS)), parts)
+        _count(keys_of, parts), COUNTS)), parts)
 
 
 def fit_context_tree(texts: DataFrame) -> ContextTree:
@@ -263,66 +299,6 @@ def fit_context_tree(texts: DataFrame) -> ContextTree:
     return _counted(*_in_blocks(numbered(texts.toDF("text").withColumn("learns", F.lit(True)))))
 
 
-def tree_scores(texts: DataFrame) -> DataFrame:
-    """``(row, doc_id, learns, text)`` -> ``row``, ``doc_id``, ``bytes`` and ``score``, log10 of each
-    whole text's probability, its end included, under the tree of the texts that ``learns`` selects.
-    """
-    texts, parts = _in_blocks(texts)
-    scored = gram_scores(_counted(texts, parts).counts)
-
-    def score(grams: pa.Table, own: pa.Table) -> pa.Table:
-        (keys, logs), out = _joined(grams), np.zeros(own.num_rows)
-        for owners, asked in _grams(own["text"].to_pylist()):
-            distinct, where = np.unique(asked, return_inverse=True)
-            found = logs[np.searchsorted(keys, distinct)]
-            out += np.bincount(owners, found[where], len(out))
-        return own.select([ROW, "doc_id", "bytes"]).append_column("score", pa.array(out))
-
-    own = texts.select("block", ROW, "doc_id", F.octet_length("text").alias("bytes"), "text")
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return scored.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(
-        score, f"{ROW} long, doc_id {kind}, bytes int, score double")
-
-
-def _unigram_scores(texts: DataFrame) -> tuple[DataFrame, int]:
-    """``(row, learns, text)`` -> base score and known tokens by row, and the training tokens.
-
-    Words are compared by 64-bit hashes. A word is looked up in every task if it makes up more than
-    ``FREQUENT_SHARE`` of all words, which few can; the rest is joined, and no key is hot there.
-    """
-    parts = F.filter(F.split(lower_ascii(F.col("text")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    words = texts.select(ROW, "learns", F.explode(parts).alias("word")).select(
-        ROW, "learns", F.xxhash64("word").alias("word"))
-    counts = words.groupBy("word").agg(F.count_if("learns").alias("c"), F.count("*").alias("n"))
-    counts = stored(counts)
-    seen, distinct, everything = counts.agg(
-        F.sum("c"), F.count_if(F.col("c") > 0), F.sum("n")).first()
-    ends = texts.where("learns").count()
-    often = F.col("n") > (everything or 0) * FREQUENT_SHARE
-    frequent = texts.sparkSession.createDataFrame(
-        counts.where(often).select("word", "c").toArrow(), "word long, c long")
-    rare = counts.where(~often & (F.col("c") > 0)).select("word", "c")
-    tokens = (seen or 0) + ends
-    scale = F.log10(F.lit(float(tokens + (distinct or 0) + (ends > 0) + 1)))
-
-    def summed(found: DataFrame) -> DataFrame:
-        return found.groupBy(ROW).agg(
-            F.count("*").alias("words"), F.count_if(F.col("c") > 0).alias("known"),
-            F.sum(F.log10(F.coalesce("c", F.lit(0)) + 1.0)).alias("logs"))
-
-    words = words.drop("learns")
-    by_task = summed(words.join(F.broadcast(frequent), "word"))
-    others = words.join(F.broadcast(frequent.select("word")), "word", "left_anti")
-    both = by_task.union(summed(others.join(rare, "word", "left"))).groupBy(ROW).agg(
-        *[F.sum(c).alias(c) for c in ("words", "known", "logs")])
-    rows = texts.select(ROW).join(both, ROW, "left").select(
-        ROW, (F.coalesce("words", F.lit(0)) + 1).alias("n_tokens"),
-        (F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        (F.coalesce("logs", F.lit(0.0)) + F.log10(F.lit(ends + 1.0))).alias("logs"))
-    return rows.select(ROW, "n_tokens", "n_known", (
-        F.col("logs") - F.col("n_tokens") * scale).alias("base_score")), tokens
-
-
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Scores every row's whole text with models of the rows that ``learns`` selects.
@@ -330,12 +306,43 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id",
     Columns: the row's position, ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     that training has), ``train_tokens``, ``base_score`` (log10 probability by add-one unigrams),
     ``score`` (log10 probability of the bytes) and ``bits_per_byte``. Null texts count as empty.
-    Without training rows every bit has probability one half.
+    Without training rows every bit has probability one half. Words are compared by 62-bit hashes.
     """
-    texts = numbered(docs.select(F.col(id_col).alias("doc_id"), learns.alias("learns"),
-                                 whole_text(text_col).alias("text")))
-    base, tokens = _unigram_scores(texts)
-    return tree_scores(texts).join(base, ROW).select(
+    texts, parts = _in_blocks(numbered(docs.select(
+        F.col(id_col).alias("doc_id"), learns.alias("learns"), whole_text(text_col).alias("text"))))
+    ends = texts.where("learns").count()
+    words, seen, distinct = word_scores(_counted(texts, parts, _words).counts)
+    grams = gram_scores(_counted(texts, parts).counts)
+    scored = grams.withColumn("word", F.lit(False)).union(words.withColumn("word", F.lit(True)))
+    tokens = seen + ends
+    scale = float(np.log10(tokens + distinct + (ends > 0) + 1))
+
+    def sums(found: pa.Table, kind: str, asked, size: int) -> list[np.ndarray]:
+        """For each text, the number of its grams or words, of those with a score, and the scores."""
+        (keys, logs), out = _joined(found, kind), [np.zeros(size) for _ in range(3)]
+        for owners, values in asked:
+            own = logs[np.searchsorted(keys, values)]
+            for total, weights in zip(out, (None, own != 0, own), strict=True):
+                total += np.bincount(owners, weights, size)
+        return out
+
+    def score(found: pa.Table, own: pa.Table) -> pa.Table:
+        text = pa.concat_arrays([c.cast(pa.string()) for c in own["text"].chunks] or [
+            pa.array([], pa.string())])
+        n, known, logs = sums(found.filter(found["word"]), "<f8", _words(text), len(text))
+        _, _, total = sums(found.filter(pc.invert(found["word"])), "<f4", _grams(text), len(text))
+        base = logs + np.log10(ends + 1.0) - (n + 1) * scale
+        return own.select([ROW, "doc_id", "bytes"]).append_column(
+            "n_tokens", pa.array((n + 1).astype(np.int64))).append_column(
+            "n_known", pa.array((known + (ends > 0)).astype(np.int64))).append_column(
+            "base_score", pa.array(base)).append_column("score", pa.array(total))
+
+    own = texts.select("block", ROW, "doc_id", F.octet_length("text").alias("bytes"), "text")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = scored.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(
+        score, f"{ROW} long, doc_id {kind}, bytes int, n_tokens long, n_known long, "
+               "base_score double, score double")
+    return rows.select(
         ROW, "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
         (-F.col("score") * float(np.log2(10)) / (F.col("bytes") + 1)).alias("bits_per_byte"))

@@ -25,7 +25,9 @@ _EPSILON = 1e-9
 #: Bytes hashed at once; longer lines and words extend a block.
 BLOCK_BYTES = 2_000_000
 LINES = ("row long, doc_id long, line int, set_a long, set_b long, size int, map_a long, "
-         "map_b long, words array<long>")
+         "map_b long, words array<{}>")
+#: Words that only bring lines together need no more than these bits of their hash.
+SHORT = np.uint64(0x7FFFFFFF)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -56,7 +58,7 @@ def _hash_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return _mix(np.add.reduceat(_BYTES[data] * powers[inside], starts))
 
 
-def _word_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def word_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``(text number, line number, word hash)`` arrays with an entry for each word, for blocks of
     whole lines."""
     texts = texts.cast(pa.large_string())
@@ -89,7 +91,7 @@ def _word_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(FREQUENCY_SLOTS, np.int64)
     for batch in batches:
-        for _, _, words in _word_blocks(batch.column("text")):
+        for _, _, words in word_blocks(batch.column("text")):
             slots = (words % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)
             counts += np.bincount(slots, minlength=FREQUENCY_SLOTS)
     used = np.flatnonzero(counts)
@@ -97,13 +99,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe_lines(rarity: np.ndarray, similarity: float, whole_sets: bool):
-    """Rows of ``LINES`` for lines with words; ``words`` are the prefix or the whole set, rarest
-    first. ``rarity`` has the place of each group of words in the order of frequency."""
+    """Rows of ``LINES`` for lines with words, rarest first: the whole set, or short hashes of the prefix.
+    ``rarity`` has the place of each group of words in the order of frequency."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(ROW).to_numpy()
             ids = batch.column("doc_id")
-            for owner, line, word in _word_blocks(batch.column("text")):
+            for owner, line, word in word_blocks(batch.column("text")):
                 new_line = np.append(True, (owner[1:] != owner[:-1]) | (line[1:] != line[:-1]))
                 number = np.cumsum(new_line).astype(np.uint64)
                 rank = rarity[(word % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)]
@@ -125,9 +127,10 @@ def _describe_lines(rarity: np.ndarray, similarity: float, whole_sets: bool):
                 sums = [np.add.reduceat(word, at), np.bitwise_xor.reduceat(_mix(word), at)]
                 maps = [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), at)
                         for half in (upper, ~upper)]
+                kept = word[inside].view(np.int64) if whole_sets else (
+                    word[inside] & SHORT).astype(np.int32)
                 lists = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(keep)), pa.int32()),
-                    pa.array(word[inside].view(np.int64)))
+                    pa.array(np.append(0, np.cumsum(keep)), pa.int32()), pa.array(kept))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows[owner]), ids.take(pa.array(owner)).cast(pa.int64()),
                      pa.array(line, pa.int32()), *(pa.array(s.view(np.int64)) for s in sums),
@@ -143,18 +146,12 @@ def _enough(overlap: Column, sizes: Column, similarity: float) -> Column:
     return overlap * (1 + similarity) >= sizes * similarity - _EPSILON
 
 
-def _short(word: Column) -> Column:
-    """31 bits of a word's hash."""
-    return word.bitwiseAND(0x7FFFFFFF).cast("int")
-
-
 def _with_partner(sets: DataFrame, similarity: float) -> DataFrame:
     """``set_a`` of the sets (``words`` being prefixes) that pass all filters with some other set,
     and ``shared``, the prefix words under which they do; the other set has the same words there.
     """
     rows = sets.select("set_a", "size", "map_a", "map_b",
-                       F.posexplode("words").alias("place", "word")).withColumn(
-        "word", _short(F.col("word")))
+                       F.posexplode("words").alias("place", "word"))
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     differing = sum(F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}")))
@@ -200,7 +197,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     rarity = np.argsort(np.argsort(frequency, kind="stable")).astype(np.uint64)
 
-    lines = tabled(texts.mapInArrow(_describe_lines(rarity, similarity, False), LINES))
+    lines = tabled(texts.mapInArrow(_describe_lines(rarity, similarity, False), LINES.format("int")))
     first = F.min(F.struct("doc_id", "row", "line", "size", "map_a", "map_b", "words"))
     sets = tabled(lines.groupBy("set_a", "set_b").agg(first.alias("s"), F.count("*").alias("n"))
                   .select("set_a", "set_b", "s.*", "n"))
@@ -210,7 +207,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
 
     owners = likely.select(F.col("row").alias(ROW)).distinct()
     whole = (texts.join(owners, ROW, "left_semi")
-             .mapInArrow(_describe_lines(rarity, similarity, True), LINES)
+             .mapInArrow(_describe_lines(rarity, similarity, True), LINES.format("long"))
              .select("row", "line", "size", "words")
              .join(likely, ["row", "line"]))
     near = tabled(_near_earlier(tabled(whole), similarity)).withColumn("near", F.lit(True))

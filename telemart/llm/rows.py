@@ -102,3 +102,22 @@ def tabled(df: DataFrame) -> DataFrame:
     path = new_run_dir(df.sparkSession, "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as all their lowest bytes, then all their second ones and so on. Most high bytes are
+    zero, so Spark's compression shrinks such columns well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted whole numbers by their differences."""
+    return pack(np.diff(values, prepend=0))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed))
