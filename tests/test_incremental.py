@@ -53,7 +53,7 @@ def test_silver_after_two_loads_equals_a_full_build(spark, data_dir, tmp_path):
         got, want = store.read(table.name), table.frame(views).drop(silver_store.KEY_GROUP)
         if table is silver_store.USAGE:  # merged: the first delivery keeps its other columns
             got, want = got.select("record_id"), want.select("record_id")
-        columns = sorted(got.columns)
+        columns = sorted(set(got.columns) - {silver_store.PROCESSED_AT})
         assert hashes(got.select(columns)) == hashes(want.select(columns)), table.name
     again = silver_store.SilverStore(spark, f"{out}/silver", store.bronze, store.ledger)
     rows = store.ledger.read().count()
