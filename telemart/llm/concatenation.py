@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemart.llm.bpe import encode_texts
-from telemart.llm.rows import with_running_total
+from telemart.llm.rows import tabled, with_running_total
 
 WINDOW_TOKENS = 2048
 END_ID = 1
@@ -122,5 +122,6 @@ def concatenate(docs: DataFrame, tokenizer_dir: str, size: int = WINDOW_TOKENS,
     closed = F.concat(F.col("ids"), F.lit(end_id.to_bytes(4, "little")))
     encoded = encode_texts(docs, tokenizer_dir, id_col, text_col).select(
         "doc_id", closed.alias("ids"), ((F.length("ids") + 4) / 4).cast("long").alias("n"))
-    stream = with_running_total(encoded, "n", "start")
+    # Stored first: tasks then need memory for one Python process at a time.
+    stream = with_running_total(tabled(encoded), "n", "start")
     return TokenStream(stream, stream.agg(F.sum("n")).first()[0] or 0, size)

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemart.llm.line_dedup import word_blocks
-from telemart.llm.rows import (ROW, numbered, pack, pack_sorted, tabled, unpack, unpack_sorted,
-                                whole_text)
+from telemart.llm.rows import (ROW, numbered, pack, pack_sorted, packed_length, tabled, unpack,
+                                unpack_sorted, whole_text)
 
 DEPTH = 5
 #: Contexts up to this length are known to all tasks.
@@ -200,7 +200,7 @@ def _sum_branches(rows: pa.Table) -> pa.Table:
 
 def _by_block(rows: pa.Table, values: np.ndarray, kind: str) -> pa.Table:
     """The rows with the values of their grams or words in place of the counts."""
-    ends = np.cumsum([len(x.as_py()) // 8 for x in rows["grams"]])
+    ends = np.cumsum([packed_length(x.as_py()) for x in rows["grams"]])
     split = pa.array([x.tobytes() for x in np.split(values.astype(kind), ends[:-1])], pa.binary())
     return pa.table([rows["block"], rows["grams"], split], ["block", "grams", "logs"])
 

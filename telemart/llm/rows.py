@@ -105,13 +105,23 @@ def tabled(df: DataFrame) -> DataFrame:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers as all their lowest bytes, then all their second ones and so on. Most high bytes are
-    zero, so Spark's compression shrinks such columns well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers from 0 on in as many bytes as the greatest needs: that number of bytes, then all
+    lowest bytes, all second ones and so on. Spark's compression shrinks such columns well."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
+    width = packed[0]
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(width, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :width] = planes.T
+    return values.view("<i8")[:, 0]
+
+
+def packed_length(packed: bytes) -> int:
+    return (len(packed) - 1) // packed[0]
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
