@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemart.operators import gold, reports, sequences
+from telemart.operators import gold, identities, reports, sequences
 from telemart.plans import common
 from telemart.sources.tables import Raw
 
@@ -30,6 +30,24 @@ def access_after_denial(spark: SparkSession, root: str) -> DataFrame:
     return sequences.access_after_denial(common.silver_audit(Raw(spark, root)), reports.identity_key())
 
 
+#: Tables that name people.
+TABLES_WITH_PEOPLE = ("billing_usage", "clusters", "warehouses", "jobs", "declarative_flows",
+                      "job_run_timeline", "job_task_run_timeline", "query_history", "audit_log",
+                      "load_ledger")
+
+
+def pseudonymize_identities(spark: SparkSession, root: str, out_root: str, secret: str) -> DataFrame:
+    """Writes copies of the tables under ``out_root`` in which each e-mail address is replaced by a
+    pseudonym, the same in all tables and runs with the same secret. One row of counts for each table."""
+    raw = Raw(spark, root)
+
+    def copy(name: str) -> tuple:
+        return name, *identities.write_pseudonymized(raw.table(name), f"{out_root}/{name}", secret)
+
+    return spark.createDataFrame(common.in_parallel(copy, TABLES_WITH_PEOPLE),
+                                 "table_name string, row_count long, changed_rows long, people long")
+
+
 def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct identities per workspace and day."""
     return reports.approx_distinct_users(common.silver_audit(Raw(spark, root)))

@@ -88,6 +88,13 @@ def silver_queries(raw: Raw) -> DataFrame:
     return silver.silver_query_history(raw.query_history)
 
 
+def statements_with(raw: Raw, *columns: str) -> DataFrame:
+    """Silver statements with their times, status, compute and the given columns; no others are read."""
+    return silver.silver_query_history(raw.query_history.select(
+        "workspace_id", "statement_id", "update_time", "execution_status", "total_duration_ms",
+        "start_time", "end_time", "compute", *columns))
+
+
 def silver_audit(raw: Raw) -> DataFrame:
     return silver.silver_audit_log(raw.audit_log)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemart.operators import gold, reports, sequences, tagging
+from telemart.operators import gold, reports, sequences, tagging, warehouses
 from telemart.plans import common
 from telemart.session import new_run_dir
 from telemart.sources import sinks
@@ -81,6 +81,13 @@ def warehouse_uptime(spark: SparkSession, root: str, as_of=common.PERIOD_END) ->
     return sequences.warehouse_uptime(Raw(spark, root).optional("warehouse_events"), as_of)
 
 
+def warehouse_idle_time(spark: SparkSession, root: str, as_of=common.PERIOD_END) -> DataFrame:
+    """Per SQL warehouse, how long it was up and how much of that without a running statement."""
+    raw = Raw(spark, root)
+    states = sequences.warehouse_states(raw.optional("warehouse_events"), as_of)
+    return warehouses.warehouse_idle_time(states, common.statements_with(raw))
+
+
 # Reference SQL (DuckDB, raw tables as views) for node usage.
 
 SILVER_NODE_USAGE_SQL = """

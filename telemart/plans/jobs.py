@@ -188,17 +188,94 @@ def daily_full_run(spark: SparkSession, root: str, out_root: str | None = None,
     return run_layers(spark, Raw(spark, root), out_root, ledger, as_of)
 
 
-def run_layers(spark: SparkSession, raw: Raw, out_root: str, ledger: LedgerStore, as_of) -> DataFrame:
-    """The stages of :func:`daily_full_run` over any raw tables."""
+def resume_daily_run(spark: SparkSession, raw: Raw, out_root: str, as_of=PERIOD_END) -> DataFrame:
+    """Finishes the last daily run under ``out_root``: loads the feeds that had failed from their unmoved
+    cursors and builds what had failed or been skipped. Targets that succeeded are left alone, so resuming
+    a whole run changes nothing."""
+    ensure_utc(spark)
+    done = {r["target"]: r["rows"] for r in _last_run(spark, out_root) if r["status"] == "SUCCESS"}
+    return run_layers(spark, raw, out_root, LedgerStore(spark, f"{out_root}/ledger"), as_of, done)
+
+
+def bronze_target(feed: str) -> str:
+    return INGEST_NAMES.get(feed, f"ingest_{feed}")
+
+
+RUN_SCHEMA = T.StructType([T.StructField("run", T.LongType()), *TARGET_SCHEMA])
+
+
+def _last_run(spark: SparkSession, out_root: str) -> list:
+    """What became of each target in the last run; no rows before the first one."""
+    path = f"{out_root}/run_status"
+    if not sinks.table_exists(spark, path):
+        return []
+    stored = sinks.read_known(spark, path, RUN_SCHEMA)
+    return stored.join(stored.agg(F.max("run").alias("run")), "run").collect()
+
+
+def _note_run(spark: SparkSession, out_root: str, report: list[tuple]) -> None:
+    rows = spark.createDataFrame([(time.time_ns(), *r) for r in report], RUN_SCHEMA)
+    sinks.append(rows.coalesce(1), f"{out_root}/run_status")
+
+
+def run_layers(spark: SparkSession, raw: Raw, out_root: str, ledger: LedgerStore, as_of,
+               done: dict[str, int] | None = None) -> DataFrame:
+    """The stages of :func:`daily_full_run` over any raw tables.
+
+    Targets in ``done``, with their row counts, are left alone. The status of every target is stored, as
+    SKIPPED while the run goes on. If the run before did not end well, metrics and facts of all days are
+    checked, since silver may have taken up changes that never reached them.
+    """
+    done = done or {}
     bronze_root, gold_root = f"{out_root}/bronze", f"{out_root}/gold"
-    feeds = run_bronze(spark, raw, bronze_root, ledger, as_of, lookback_days=2).collect()
-    run_bronze(spark, raw, bronze_root, ledger, as_of, 2, DELIVERED_OPTIONAL)
+    behind = any(r["status"] != "SUCCESS" for r in _last_run(spark, out_root))
+    targets = [("BRONZE", bronze_target(name)) for name in FEEDS] + [
+        (stage, name) for stage, names in STAGES.items() for name in names]
+    if all(name in done for _, name in targets):
+        return spark.createDataFrame([(stage, name, "SUCCESS", done[name]) for stage, name in targets],
+                                     TARGET_SCHEMA)
+    _note_run(spark, out_root, [(stage, name, "SUCCESS" if name in done else "SKIPPED", done.get(name))
+                                for stage, name in targets])
+    to_load = {name: spec for name, spec in FEEDS.items() if bronze_target(name) not in done}
+    loaded = {r["feed"]: r["status"] for r in run_bronze(
+        spark, raw, bronze_root, ledger, as_of, 2, to_load).collect()}
+    if not done:
+        run_bronze(spark, raw, bronze_root, ledger, as_of, 2, DELIVERED_OPTIONAL)
     bronze = {name: sinks.read_evolving(spark, f"{bronze_root}/{name}") for name in FEEDS
               if sinks.table_exists(spark, f"{bronze_root}/{name}")}
     counts = dict(in_parallel(lambda name: (name, bronze[name].count()), bronze))
-    report = [("BRONZE", INGEST_NAMES.get(r["feed"], f"ingest_{r['feed']}"), r["status"],
-               counts.get(r["feed"], 0)) for r in feeds]
+    report = [("BRONZE", bronze_target(name), loaded.get(name, "SUCCESS"), counts.get(name, 0))
+              for name in FEEDS]
+    ok = all(status == "SUCCESS" for status in loaded.values())
+    stages = _layer_stages(spark, bronze, out_root, gold_root, ledger, as_of, behind) if ok else {}
+    for stage, names in STAGES.items():
+        rows, status = {}, "SKIPPED"
+        if all(name in done for name in names):
+            rows, status = done, "SUCCESS"
+        elif ok:
+            try:
+                rows, status = stages[stage](), "SUCCESS"
+            except Exception:
+                log.exception("stage %s failed", stage)
+                ok, status = False, "FAILED"
+        report += [(stage, name, status, rows.get(name)) for name in names]
+    _note_run(spark, out_root, report)
+    return spark.createDataFrame(report, TARGET_SCHEMA)
+
+
+def _layer_stages(spark: SparkSession, bronze: dict[str, DataFrame], out_root: str, gold_root: str,
+                  ledger: LedgerStore, as_of, behind: bool) -> dict[str, Callable[[], dict[str, int]]]:
+    """What builds each stage after bronze. Each returns the row counts of its tables."""
     silver = silver_store.SilverStore(spark, f"{out_root}/silver", bronze, ledger)
+    every_day = dict.fromkeys(STAGES["SILVER"])
+    if behind:
+        silver.touched_days = every_day
+
+    def build_silver() -> dict[str, int]:
+        sizes = silver.update_all(as_of)
+        if behind:
+            silver.touched_days = every_day
+        return sizes
 
     def dimensions() -> dict[str, DataFrame]:
         views = {n: source_view(bronze[n], FEEDS[n]) for n in ("query_history", "audit_log")}
@@ -217,20 +294,7 @@ def run_layers(spark: SparkSession, raw: Raw, out_root: str, ledger: LedgerStore
         return dict(in_parallel(write, dimensions().items())) | {
             name: sizes.get(name, 0) for name in gold_store.FACTS}
 
-    stages: dict[str, Callable[[], dict[str, int]]] = {
-        "SILVER": lambda: silver.update_all(as_of), "METRICS": silver.update_run_metrics,
-        "GOLD": build_gold}
-    ok = all(r["status"] == "SUCCESS" for r in feeds)
-    for stage, build in stages.items():
-        rows, status = {}, "SKIPPED"
-        if ok:
-            try:
-                rows, status = build(), "SUCCESS"
-            except Exception:
-                log.exception("stage %s failed", stage)
-                ok, status = False, "FAILED"
-        report += [(stage, name, status, rows.get(name)) for name in STAGES[stage]]
-    return spark.createDataFrame(report, TARGET_SCHEMA)
+    return {"SILVER": build_silver, "METRICS": silver.update_run_metrics, "GOLD": build_gold}
 
 
 def cursor_maintenance_run(spark: SparkSession, ledger: LedgerStore, as_of=PERIOD_END,

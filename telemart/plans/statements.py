@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.operators import gold, history, quality, reports
+from telemart.operators import gold, history, quality, reports, table_access
 from telemart.operators.silver import SILVER_QUERY_COLUMNS
 from telemart.plans import common
 from telemart.sources.tables import Raw
@@ -70,6 +70,17 @@ def query_shape_report(spark: SparkSession, root: str) -> DataFrame:
                                       quality.mask_sql_literals(F.col("statement_text")))
 
 
+def data_access_report(spark: SparkSession, root: str) -> DataFrame:
+    """Who read or wrote which table and when, from the text of finished statements."""
+    return table_access.data_access_report(
+        common.statements_with(Raw(spark, root), "executed_by", "statement_text"))
+
+
+def table_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Per table, every table that is built from it, directly or through others."""
+    return table_access.table_lineage(common.statements_with(Raw(spark, root), "statement_text"))
+
+
 # Reference SQL (DuckDB, raw tables as views) for the statement queries.
 
 SILVER_QUERY_HISTORY_SQL = """

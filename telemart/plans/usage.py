@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.operators import enrich, gold, quality, reports, silver, tagging
+from telemart.operators import enrich, gold, quality, reports, silver, tagging, warehouses
 from telemart.operators.silver import SILVER_USAGE_COLUMNS
 from telemart.plans import common
 from telemart.session import new_run_dir
@@ -76,6 +76,17 @@ def top_cost_jobs(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return reports.top_cost_jobs(common.priced_usage(Raw(spark, root)), k)
 
 
+def split_warehouse_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What each SQL warehouse cost, split among the users whose statements ran on it."""
+    raw = Raw(spark, root)
+    usage = silver.silver_billing_usage(raw.billing_usage.select(
+        "record_id", "workspace_id", "sku_name", "cloud", "usage_start_time", "usage_end_time",
+        "usage_quantity", "record_type", "ingestion_date", "usage_metadata"))
+    return warehouses.split_warehouse_cost(
+        enrich.price_usage(usage, common.silver_prices(raw)),
+        common.statements_with(raw, "executed_by", "executed_by_user_id"))
+
+
 def bridge_workflow_compute(spark: SparkSession, root: str) -> DataFrame:
     """Job runs to the clusters their usage names, with each run's main cluster."""
     return enrich.bridge_workflow_compute(common.silver_usage(Raw(spark, root)))
