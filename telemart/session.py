@@ -49,8 +49,8 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when none is configured (as in local
-    runs) is one set, under the SQL warehouse folder.
+    This is the cluster's ``spark.checkpoint.dir``. A local run without one takes a folder under the SQL
+    warehouse; a cluster must name one, since its machines do not share local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +58,8 @@ def work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
