@@ -197,7 +197,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str
     frequency[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     rarity = np.argsort(np.argsort(frequency, kind="stable")).astype(np.uint64)
 
-    lines = tabled(texts.mapInArrow(_describe_lines(rarity, similarity, False), LINES.format("int")))
+    # Read twice and hashed anew each time: stored, the lines would take more room than the texts.
+    lines = texts.mapInArrow(_describe_lines(rarity, similarity, False), LINES.format("int"))
     first = F.min(F.struct("doc_id", "row", "line", "size", "map_a", "map_b", "words"))
     sets = tabled(lines.groupBy("set_a", "set_b").agg(first.alias("s"), F.count("*").alias("n"))
                   .select("set_a", "set_b", "s.*", "n"))
