@@ -137,8 +137,11 @@ def _long_pieces(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> Data
     length = F.when(F.col("last"), F.length("text")).otherwise(F.col("until") + chunk_chars)
     pieces = cut.where("apart").select(ROW, "doc_id", "chunk", F.substring(
         F.col("text"), F.col("since") + 1, length - F.col("since")).alias("text"))
-    whole = texts.join(cut.where("not apart").select(ROW).distinct(), ROW, "left_semi").select(
-        ROW, "doc_id", F.lit(0).alias("chunk"), "text")
+    # Put together again from the chunks, so that both kinds come from one split and one shuffle.
+    own = F.struct("chunk", F.substring("text", 1, chunk_chars).alias("text"))
+    whole = cut.where("not apart").groupBy(ROW).agg(
+        F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(own)).alias("parts")).select(
+        ROW, "doc_id", F.lit(0).alias("chunk"), F.array_join("parts.text", "").alias("text"))
     return pieces.union(whole)
 
 
