@@ -135,14 +135,15 @@ def _long_pieces(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> Data
         "apart", F.min(F.col("last") | F.col("until").isNotNull()).over(
             Window.partitionBy(ROW)))
     length = F.when(F.col("last"), F.length("text")).otherwise(F.col("until") + chunk_chars)
-    pieces = cut.where("apart").select(ROW, "doc_id", "chunk", F.substring(
-        F.col("text"), F.col("since") + 1, length - F.col("since")).alias("text"))
-    # Put together again from the chunks, so that both kinds come from one split and one shuffle.
-    own = F.struct("chunk", F.substring("text", 1, chunk_chars).alias("text"))
-    whole = cut.where("not apart").groupBy(ROW).agg(
-        F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(own)).alias("parts")).select(
-        ROW, "doc_id", F.lit(0).alias("chunk"), F.array_join("parts.text", "").alias("text"))
-    return pieces.union(whole)
+    # Chunks of a text that stays whole are one piece: they are put together again.
+    apart, since = F.col("apart"), F.col("since")
+    own = F.when(apart, F.substring(F.col("text"), since + 1, length - since)).otherwise(
+        F.substring("text", 1, chunk_chars)).alias("text")
+    return cut.select(ROW, "doc_id", F.when(apart, F.col("chunk")).otherwise(0).alias("piece"),
+                      F.struct("chunk", own).alias("part")).groupBy(ROW, "piece").agg(
+        F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list("part")).alias("parts")
+    ).select(ROW, "doc_id", F.col("piece").alias("chunk"),
+             F.array_join("parts.text", "").alias("text"))
 
 
 def encode_texts(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id",
