@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from telemart.llm import exact_dedup, line_dedup, simhash
+from telemart.llm import exact_dedup, line_dedup, rows, simhash
 from telemart.llm.components import connected_components
 
 ODD = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (9, "a b"), (4, "A b"), (None, "z"), (5, "q " * 90_000)]
@@ -103,3 +104,15 @@ def test_words_with_equal_short_hashes_are_no_match(texts):
     same = " one two three four five six seven"
     docs = [(1, "w2081720" + same), (2, "w641701" + same)]  # 7 of 9 words; the others' hashes agree in part
     assert [r.removed for r in line_dedup.repeated_lines(texts(docs)).collect()] == [[], []]
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        blocks = disk.getAllBlocks().mkString(" ").split()
+        return {name for name in blocks if name.startswith("shuffle_")}
+
+    before, setting = shuffled(), spark.conf.get(rows.FREE_SHUFFLES)
+    counts = rows.tabled(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count())
+    assert not shuffled() - before
+    assert counts.count() == 100 and spark.conf.get(rows.FREE_SHUFFLES) == setting
